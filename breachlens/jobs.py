@@ -12,8 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from breachlens.operators import approx as ax
 from breachlens.operators import incidents as inc
+from breachlens.operators import quality as qa
 from breachlens.operators import reports as rep
+from breachlens.operators import saved_views as sv
+from breachlens.schema import CATEGORICAL_FEATURES
 from breachlens.session import new_run_dir
 from breachlens.sources import tables
 
@@ -130,3 +134,71 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
 
 def drilldown_options(spark: SparkSession, root: str) -> DataFrame:
     return rep.drilldown_options(_view(spark, root))
+
+
+# ------------------------------------------------------------ saved views
+
+def saved_view_kpis(spark: SparkSession, root: str) -> DataFrame:
+    clean = _clean(spark, root)
+    return sv.saved_view_kpis(clean, inc.default_view(clean), tables.saved_views(spark, root))
+
+
+def saved_view_over_time(spark: SparkSession, root: str) -> DataFrame:
+    return sv.saved_view_over_time(_view(spark, root), tables.saved_views(spark, root))
+
+
+def saved_view_top_type_share(spark: SparkSession, root: str) -> DataFrame:
+    return sv.saved_view_top_type_share(_view(spark, root), tables.saved_views(spark, root))
+
+
+def saved_view_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    return sv.saved_view_drilldown(_view(spark, root), tables.saved_views(spark, root))
+
+
+def saved_view_impact(spark: SparkSession, root: str) -> DataFrame:
+    return sv.saved_view_impact(_view(spark, root), tables.saved_views(spark, root))
+
+
+# ------------------------------------------------------------ quality audits
+
+def label_variants(spark: SparkSession, root: str) -> DataFrame:
+    return qa.label_variants(tables.incident_reports(spark, root))
+
+
+def unmapped_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    return qa.unmapped_label_audit(tables.incident_reports(spark, root))
+
+
+def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return qa.duplicate_rows(tables.incident_reports(spark, root))
+
+
+def repeated_references(spark: SparkSession, root: str) -> DataFrame:
+    return qa.repeated_references(tables.incident_reports(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return qa.late_arrivals(tables.incident_reports(spark, root))
+
+
+def normalize_null_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return qa.normalize_null_tokens(tables.risk_scenarios(spark, root)).select(
+        "scenario_id", *CATEGORICAL_FEATURES, "year")
+
+
+# ------------------------------------------------------------ approximate summaries
+
+def approx_distinct_references(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_distinct_references(tables.incident_reports(spark, root))
+
+
+def approx_top_types(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_top_types(inc.default_view(tables.incident_reports(spark, root)))
+
+
+def approx_band_median_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_band_median_by_sector(_view(spark, root))
+
+
+def sample_incidents(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return ax.sample_incidents(_view(spark, root), fraction, seed)

@@ -134,7 +134,7 @@ def densify(counts: DataFrame, row_key: str, col_key: str, value: str) -> DataFr
         F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_cells"))
     return (per_row.select(row_key, F.explode(keys).alias(col_key), "_cells")
             .select(row_key, col_key,
-                    F.coalesce(F.element_at("_cells", F.col(col_key)), F.lit(0)).cast("bigint").alias(value)))
+                    F.coalesce(F.try_element_at("_cells", F.col(col_key)), F.lit(0)).cast("bigint").alias(value)))
 
 
 def incidents_over_time_dense(view: DataFrame) -> DataFrame:
