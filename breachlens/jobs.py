@@ -19,6 +19,7 @@ from breachlens.operators import reports as rep
 from breachlens.operators import saved_views as sv
 from breachlens.schema import CATEGORICAL_FEATURES
 from breachlens.session import new_run_dir
+from breachlens.sources import extracts as ex
 from breachlens.sources import tables
 
 
@@ -202,3 +203,30 @@ def approx_band_median_by_sector(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_incidents(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return ax.sample_incidents(_view(spark, root), fraction, seed)
+
+
+# ------------------------------------------------------------ release files
+
+def ingest_incident_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every release file, write kept rows and quarantined records, return the kept rows.
+
+    Both tables hold one folder per release file and are written with dynamic
+    partition overwrite, so loading a file again replaces its earlier rows.
+    """
+    lines = tables.extract_lines(spark, root)
+    run = new_run_dir(spark, "ingest")
+    ex.write_ingested(ex.ingest_extracts(lines), f"{run}/incidents")
+    ex.write_rejects(ex.extract_rejects(lines), f"{run}/rejects")
+    return ex.read_ingested(spark, f"{run}/incidents")
+
+
+def extract_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_rejects(tables.extract_lines(spark, root))
+
+
+def extract_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_load_summary(tables.extract_lines(spark, root))
+
+
+def extract_layouts(spark: SparkSession, root: str) -> DataFrame:
+    return ex.extract_layouts(tables.extract_lines(spark, root))
