@@ -11,13 +11,18 @@ Run one from the command line with ``python -m breachlens <job> <tables>``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from breachlens.model import classifier as clf
+from breachlens.model import evaluation as ev
+from breachlens.model import features as mf
+from breachlens.model import split as sp
 
 from breachlens.operators import approx as ax
 from breachlens.operators import incidents as inc
 from breachlens.operators import quality as qa
 from breachlens.operators import reports as rep
 from breachlens.operators import saved_views as sv
-from breachlens.schema import CATEGORICAL_FEATURES
+from breachlens.schema import CATEGORICAL_FEATURES, FEATURES, LABELS
 from breachlens.session import new_run_dir
 from breachlens.sources import extracts as ex
 from breachlens.sources import tables
@@ -230,3 +235,113 @@ def extract_load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_layouts(spark: SparkSession, root: str) -> DataFrame:
     return ex.extract_layouts(tables.extract_lines(spark, root))
+
+
+# ------------------------------------------------------------ classifier
+
+_MODEL_COLUMNS = list(FEATURES) + ["label"]
+_trained_models: dict[tuple[str, str], str] = {}
+
+
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    return mf.label_features(tables.incident_reports(spark, root))
+
+
+def _model_home(spark: SparkSession, root: str) -> str:
+    """Folder of the classifier trained on this table folder in this session, training it if needed."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _trained_models:
+        train_cyber_classifier(spark, root)
+    return _trained_models[key]
+
+
+def train_cyber_classifier(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Split labelled rows 80/20 per class, fit on the training part, save the model, report on test.
+
+    The split is written once (cutting its lineage) and read back by the fit,
+    the evaluation and later by the threshold sweep.
+    """
+    home = new_run_dir(spark, "cyber_classifier")
+    counted = sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS)
+    sp.assign_test_copies(counted, _MODEL_COLUMNS, "label", test_size, seed).write.parquet(f"{home}/split")
+    assigned = spark.read.parquet(f"{home}/split")
+    train = assigned.select(*_MODEL_COLUMNS, (F.col(sp.COPIES) - F.col(sp.TEST_COPIES)).alias("weight"))
+    model = clf.fit_classifier(train)
+    clf.save_model(model, f"{home}/classifier")
+    test = assigned.where(F.col(sp.TEST_COPIES) > 0).select(*_MODEL_COLUMNS, F.col(sp.TEST_COPIES).alias("weight"))
+    ev.classification_report(model.transform(test), weight="weight").write.parquet(f"{home}/report")
+    _trained_models[(spark.sparkContext.applicationId, root)] = home
+    return spark.read.parquet(f"{home}/report")
+
+
+def label_features(spark: SparkSession, root: str) -> DataFrame:
+    return _labelled(spark, root)
+
+
+def stratified_split(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    return sp.stratified_split(_labelled(spark, root), _MODEL_COLUMNS, "label", test_size, seed)
+
+
+def feature_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    return mf.feature_vocabulary(_labelled(spark, root))
+
+
+def scenario_unseen_levels(spark: SparkSession, root: str) -> DataFrame:
+    return mf.scenario_unseen_levels(tables.risk_scenarios(spark, root), _labelled(spark, root))
+
+
+def _fit_all_rows(spark: SparkSession, root: str):
+    counted = sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS).withColumnRenamed(sp.COPIES, "weight")
+    return counted, clf.fit_classifier(counted)
+
+
+def classifier_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Every weight of the logistic regression fitted on all labelled rows."""
+    _, model = _fit_all_rows(spark, root)
+    return clf.coefficients(spark, model)
+
+
+def calibration_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Mean predicted cyber probability against the actual share, per year, on the fitted rows."""
+    counted, model = _fit_all_rows(spark, root)
+    return ev.calibration_by_year(clf.score(model, counted), weight="weight")
+
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    home = _model_home(spark, root)
+    model = clf.load_model(f"{home}/classifier")
+    test = (spark.read.parquet(f"{home}/split").where(F.col(sp.TEST_COPIES) > 0)
+            .select(*_MODEL_COLUMNS, F.col(sp.TEST_COPIES).alias("weight")))
+    return ev.threshold_sweep(clf.score(model, test), weight="weight")
+
+
+def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Score every risk scenario with the saved classifier and write the scored table."""
+    model = clf.load_model(f"{_model_home(spark, root)}/classifier")
+    scenarios = tables.risk_scenarios(spark, root).select("scenario_id", *FEATURES)
+    out = new_run_dir(spark, "scored_scenarios")
+    clf.score(model, scenarios).select("scenario_id", "p_cyber", "predicted_category").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def score_incident_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Cyber probability of incidents with a year whose category is missing or unrecognised."""
+    model = clf.load_model(f"{_model_home(spark, root)}/classifier")
+    raw = tables.incident_reports(spark, root)
+    backlog = raw.where(F.col("year").isNotNull()
+                        & (F.col("incident_category").isNull() | ~F.col("incident_category").isin(list(LABELS))))
+    scored = clf.score(model, backlog.select("bi_reference", "incident_category", "source_file", "loaded_at",
+                                             *FEATURES))
+    return scored.select("bi_reference", "incident_category", "source_file", "loaded_at", "p_cyber",
+                         "predicted_category")
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """The model report's arithmetic on a rule: predict each incident type's majority label (ties Cyber)."""
+    per_type = _labelled(spark, root).groupBy("incident_type").agg(
+        F.sum("label").alias("_pos"), F.count("*").alias("_n"))
+    pred = F.when(F.col("_pos") * 2 >= F.col("_n"), F.lit(1.0)).otherwise(F.lit(0.0))
+    rows = per_type.select(pred.alias("prediction"), F.inline(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("_pos").alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("_n") - F.col("_pos")).alias("weight")))))
+    return ev.classification_report(rows, weight="weight")
