@@ -22,6 +22,7 @@ from breachlens.operators import incidents as inc
 from breachlens.operators import quality as qa
 from breachlens.operators import reports as rep
 from breachlens.operators import saved_views as sv
+from breachlens.plans import dashboard as dash
 from breachlens.schema import CATEGORICAL_FEATURES, FEATURES, LABELS
 from breachlens.session import new_run_dir
 from breachlens.sources import extracts as ex
@@ -345,3 +346,12 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(1.0).alias("label"), F.col("_pos").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (F.col("_n") - F.col("_pos")).alias("weight")))))
     return ev.classification_report(rows, weight="weight")
+
+
+# ------------------------------------------------------------ dashboard refresh
+
+def dashboard_refresh(spark: SparkSession, root: str, years=None, sectors=None, categories=None,
+                      top_n: int = 5, drill_sector: str | None = None) -> DataFrame:
+    """Recompute and write every panel for one selection (by default all values); returns the panel list."""
+    out = new_run_dir(spark, "dashboard")
+    return dash.refresh_dashboard(spark, _clean(spark, root), out, years, sectors, categories, top_n, drill_sector)

@@ -27,12 +27,23 @@ def pct(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(num.cast("double") * F.lit(100.0), den), F.lit(0.0))
 
 
-def _kpi_aggs(pred: Column | None = None) -> list[Column]:
+def tally(cond: Column | None = None, weight: str | None = None) -> Column:
+    """Number of rows (matching ``cond``); with ``weight``, the sum of that count column instead.
+
+    The weighted form lets a panel run on pre-counted cells instead of rows.
+    """
+    if weight is None:
+        return F.count("*") if cond is None else F.count_if(cond)
+    w = F.col(weight) if cond is None else F.when(cond, F.col(weight))
+    return F.coalesce(F.sum(w), F.lit(0)).cast("bigint")
+
+
+def _kpi_aggs(pred: Column | None = None, weight: str | None = None) -> list[Column]:
     base = F.lit(True) if pred is None else pred
     return [
-        F.count_if(base).alias("total_incidents"),
-        F.count_if(base & (F.col("incident_category") == CYBER)).alias("_cyber"),
-        F.count_if(base & is_high_impact("band_rank")).alias("_high"),
+        tally(base, weight).alias("total_incidents"),
+        tally(base & (F.col("incident_category") == CYBER), weight).alias("_cyber"),
+        tally(base & is_high_impact("band_rank"), weight).alias("_high"),
     ]
 
 
@@ -60,7 +71,7 @@ SELECT (SELECT count(*) FROM v) AS total_incidents,
 
 def headline_kpis(clean: DataFrame, years: Iterable[int] | None = None,
                   sectors: Iterable[str] | None = None,
-                  categories: Iterable[str] | None = None) -> DataFrame:
+                  categories: Iterable[str] | None = None, weight: str | None = None) -> DataFrame:
     """One row: incident count, percent cyber, percent high impact and the selected year range.
 
     The year range follows the year filter alone: the selected years as given,
@@ -68,7 +79,7 @@ def headline_kpis(clean: DataFrame, years: Iterable[int] | None = None,
     the table computes both the selection counts and the table's year range.
     """
     pred = selection_predicate(years, sectors, categories)
-    aggs = _kpi_aggs(pred)
+    aggs = _kpi_aggs(pred, weight)
     if years is None:
         aggs += [F.min("year").alias("year_min"), F.max("year").alias("year_max")]
     out = clean.agg(*aggs)
@@ -116,9 +127,9 @@ LEFT JOIN c ON c.period = p.period AND c.incident_category = k.incident_category
 """
 
 
-def incidents_over_time(view: DataFrame) -> DataFrame:
+def incidents_over_time(view: DataFrame, weight: str | None = None) -> DataFrame:
     """Quarterly counts by category for observed pairs, in period order."""
-    return (view.groupBy("period", "incident_category").agg(F.count("*").alias("incidents"))
+    return (view.groupBy("period", "incident_category").agg(tally(None, weight).alias("incidents"))
             .orderBy("period", "incident_category"))
 
 
@@ -196,9 +207,9 @@ def ranked(counts: DataFrame, key: str, value: str = "incidents", partition: tup
     return F.row_number().over(w)
 
 
-def category_counts(view: DataFrame) -> DataFrame:
+def category_counts(view: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per category, largest first, with their rank."""
-    counts = view.groupBy("incident_category").agg(F.count("*").alias("incidents"))
+    counts = view.groupBy("incident_category").agg(tally(None, weight).alias("incidents"))
     return counts.withColumn("rank", ranked(counts, "incident_category"))
 
 
@@ -207,9 +218,10 @@ def sector_category_counts(view: DataFrame) -> DataFrame:
     return view.groupBy("sector", "incident_category").agg(F.count("*").alias("incidents"))
 
 
-def sector_category_matrix(view: DataFrame, categories: Iterable[str] = LABELS) -> DataFrame:
+def sector_category_matrix(view: DataFrame, categories: Iterable[str] = LABELS,
+                           weight: str | None = None) -> DataFrame:
     """One row per sector with a count column per listed category; other categories feed no column."""
-    aggs = [F.count_if(F.col("incident_category") == c).alias(c.lower().replace(" ", "_"))
+    aggs = [tally(F.col("incident_category") == c, weight).alias(c.lower().replace(" ", "_"))
             for c in categories]
     return view.groupBy("sector").agg(*aggs)
 
@@ -282,8 +294,8 @@ FROM n
 """
 
 
-def _band_counts() -> list[Column]:
-    return [F.count_if(F.col("band_rank") == r).alias(f"_band{r}") for r in range(1, len(BANDS) + 1)]
+def _band_counts(weight: str | None = None) -> list[Column]:
+    return [tally(F.col("band_rank") == r, weight).alias(f"_band{r}") for r in range(1, len(BANDS) + 1)]
 
 
 def _band_rows() -> Column:
@@ -295,20 +307,20 @@ def _band_rows() -> Column:
     ]))
 
 
-def impact_by_category(view: DataFrame) -> DataFrame:
+def impact_by_category(view: DataFrame, weight: str | None = None) -> DataFrame:
     """Counts by band and category, every band for every category in the selection.
 
     One aggregate per category with a counter per band, then six rows per
     category: the grid is dense without any join.
     """
-    per_cat = view.groupBy("incident_category").agg(*_band_counts())
+    per_cat = view.groupBy("incident_category").agg(*_band_counts(weight))
     return (per_cat.select("incident_category", _band_rows())
             .select("subjects_band", "band_rank", "incident_category", "incidents"))
 
 
-def impact_distribution(view: DataFrame) -> DataFrame:
+def impact_distribution(view: DataFrame, weight: str | None = None) -> DataFrame:
     """Counts of the six bands with their share of the banded rows; no rows for an empty selection."""
-    totals = view.agg(F.count("*").alias("_rows"), *_band_counts()).where(F.col("_rows") > 0)
+    totals = view.agg(tally(None, weight).alias("_rows"), *_band_counts(weight)).where(F.col("_rows") > 0)
     rows = totals.select(_band_rows())
     banded = F.sum("incidents").over(Window.partitionBy())
     return rows.withColumn("share", F.try_divide(F.col("incidents").cast("double"), banded))
@@ -343,13 +355,13 @@ SELECT sector, rank, incident_type, incidents FROM r WHERE rank <= 10
 """
 
 
-def top_k(view: DataFrame, key: str, k: int = 10) -> DataFrame:
+def top_k(view: DataFrame, key: str, k: int = 10, weight: str | None = None) -> DataFrame:
     """The k most frequent non-null values of a column with rank, count descending then value ascending.
 
     Planned as a partial and final count followed by TakeOrderedAndProject; the
     rank is numbered on the k surviving rows only.
     """
-    counts = view.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("incidents"))
+    counts = view.where(F.col(key).isNotNull()).groupBy(key).agg(tally(None, weight).alias("incidents"))
     top = counts.orderBy(F.desc("incidents"), F.asc(key)).limit(k)
     return top.select(ranked(top, key).alias("rank"), key, "incidents")
 
@@ -366,10 +378,11 @@ def top_incident_types(view: DataFrame, k: int = 10) -> DataFrame:
     return top_k(view, "incident_type", k)
 
 
-def sector_drilldown(view: DataFrame, sector: str | None = None, k: int = 10) -> DataFrame:
+def sector_drilldown(view: DataFrame, sector: str | None = None, k: int = 10,
+                     weight: str | None = None) -> DataFrame:
     """Top incident types within one sector, compared exactly; ``None`` means all sectors."""
     rows = view if sector is None else view.where(F.col("sector") == sector)
-    return top_k(rows, "incident_type", k)
+    return top_k(rows, "incident_type", k, weight)
 
 
 def sector_drilldown_all(view: DataFrame, k: int = 10) -> DataFrame:
@@ -393,14 +406,14 @@ FROM tr
 """
 
 
-def top_type_trend(view: DataFrame, n: int = 5) -> DataFrame:
+def top_type_trend(view: DataFrame, n: int = 5, weight: str | None = None) -> DataFrame:
     """Quarterly counts of the n most frequent incident types of the whole selection.
 
     The selection is reduced once to (period, type) counts; the top types are
     chosen from those counts and kept with a semi join against at most n rows.
     """
     cells = (view.where(F.col("incident_type").isNotNull())
-             .groupBy("period", "incident_type").agg(F.count("*").alias("incidents")))
+             .groupBy("period", "incident_type").agg(tally(None, weight).alias("incidents")))
     top = (cells.groupBy("incident_type").agg(F.sum("incidents").alias("total"))
            .orderBy(F.desc("total"), F.asc("incident_type")).limit(n).select("incident_type"))
     return cells.join(F.broadcast(top), "incident_type", "left_semi").select("period", "incident_type", "incidents")
@@ -412,9 +425,9 @@ def with_period_share(trend: DataFrame, partition: tuple[str, ...] = ("period",)
     return trend.withColumn("share", F.col("incidents").cast("double") / total)
 
 
-def top_type_share(view: DataFrame, n: int = 5) -> DataFrame:
+def top_type_share(view: DataFrame, n: int = 5, weight: str | None = None) -> DataFrame:
     """Each top type's share of its period among the top types only."""
-    return with_period_share(top_type_trend(view, n))
+    return with_period_share(top_type_trend(view, n, weight))
 
 
 # ---------------------------------------------------------------- filter choices
