@@ -77,13 +77,13 @@ def high_impact(clean: DataFrame) -> DataFrame:
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Write the clean table, one folder per release file so a release can be replaced alone.
+    """Write the clean table with one folder per incident year.
 
-    No repartition by release: a single huge release would land in one task.
-    Each task writes its own rows, sorted by release by the file writer.
+    Year is the dashboard's main filter, so reads of a year selection prune to
+    its folders. Rows are not shuffled for the write; each task writes the
+    years it holds. Release-level replacement is the merge plan's table.
     """
-    (clean.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path))
+    clean.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_clean_table(spark, path: str) -> DataFrame:
