@@ -291,9 +291,18 @@ def scenario_unseen_levels(spark: SparkSession, root: str) -> DataFrame:
     return mf.scenario_unseen_levels(tables.risk_scenarios(spark, root), _labelled(spark, root))
 
 
+_all_rows_models: dict[tuple[str, str], str] = {}
+
+
 def _fit_all_rows(spark: SparkSession, root: str):
+    """The model fitted on every labelled row (counted), fitted once per session and table folder."""
     counted = sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS).withColumnRenamed(sp.COPIES, "weight")
-    return counted, clf.fit_classifier(counted)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _all_rows_models:
+        path = new_run_dir(spark, "all_rows_classifier")
+        clf.save_model(clf.fit_classifier(counted), path)
+        _all_rows_models[key] = path
+    return counted, clf.load_model(_all_rows_models[key])
 
 
 def classifier_coefficients(spark: SparkSession, root: str) -> DataFrame:

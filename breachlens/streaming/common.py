@@ -19,10 +19,16 @@ from breachlens.schema import RAW_SCHEMA
 BATCH = "_batch"
 
 
-def incident_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Incident rows as they land: Parquet files dropped in ``landing``."""
-    return (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+def incident_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incident rows as they land: Parquet files dropped in ``landing``.
+
+    ``max_files_per_trigger`` caps the files per micro-batch; by default a
+    batch takes everything that has landed.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def log_batch(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):

@@ -20,14 +20,21 @@ LINE_SCHEMA = "file_name string, line_no int, line string"
 
 
 def stream_ingest_extracts(spark: SparkSession, landing: str, table: str, rejects: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> None:
-    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+                           max_files_per_trigger: int | None = None) -> None:
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.parquet(landing)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # Equal (file_name, line_no) rows are copies of one line, e.g. a release delivered twice in a batch.
         unique = batch.dropDuplicates(["file_name", "line_no"])
-        ex.write_ingested(ex.ingest_extracts(unique), table)
-        ex.write_rejects(ex.extract_rejects(unique), rejects)
+        parsed = ex.parsed_records(unique).persist()
+        try:
+            ex.write_ingested(ex.kept_rows(parsed), table)
+            ex.write_rejects(ex.rejected_records(parsed), rejects)
+        finally:
+            parsed.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(load), checkpoint)
 

@@ -25,9 +25,10 @@ from breachlens.streaming.common import (
 )
 
 
-def stream_quarterly_counts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def stream_quarterly_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> None:
     """Running counts per (period, category) of default-view rows; changed counts are upserted."""
-    rows = clean_incidents(incident_stream(spark, landing)).where(in_default_view())
+    rows = clean_incidents(incident_stream(spark, landing, max_files_per_trigger)).where(in_default_view())
     counts = rows.groupBy("period", "incident_category").agg(F.count("*").alias("incidents"))
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(log_batch(out)), checkpoint)
 
@@ -42,9 +43,10 @@ def _kpi_row(batch: DataFrame) -> DataFrame:
                         pct("_high", "total_incidents").alias("pct_high_impact"), "year_min", "year_max")
 
 
-def stream_kpis(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def stream_kpis(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                max_files_per_trigger: int | None = None) -> None:
     """Headline indicators over all rows seen so far, one summary row logged per batch."""
-    rows = clean_incidents(incident_stream(spark, landing))
+    rows = clean_incidents(incident_stream(spark, landing, max_files_per_trigger))
     view = in_default_view()
     totals = rows.agg(
         F.count_if(view).alias("total_incidents"),
@@ -59,9 +61,10 @@ def kpis(spark: SparkSession, out: str) -> DataFrame:
     return latest_batch(spark, out)
 
 
-def stream_top_incident_types(spark: SparkSession, landing: str, out: str, checkpoint: str, k: int = 10) -> None:
+def stream_top_incident_types(spark: SparkSession, landing: str, out: str, checkpoint: str, k: int = 10,
+                              max_files_per_trigger: int | None = None) -> None:
     """Per-type running counts in the state store; after each batch the current top k is published."""
-    rows = clean_incidents(incident_stream(spark, landing)).where(
+    rows = clean_incidents(incident_stream(spark, landing, max_files_per_trigger)).where(
         in_default_view() & F.col("incident_type").isNotNull())
     counts = rows.groupBy("incident_type").agg(F.count("*").alias("n"))
     publish = log_batch(out, lambda batch: top_k(batch, "incident_type", k, weight="n"))
@@ -73,9 +76,9 @@ def top_incident_types(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_score_incidents(spark: SparkSession, landing: str, model: PipelineModel, out: str,
-                           checkpoint: str) -> None:
+                           checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Score every arriving row with a fixed model and append the scores to a Parquet table."""
-    rows = incident_stream(spark, landing).select("bi_reference", "source_file", "loaded_at", *FEATURES)
+    rows = incident_stream(spark, landing, max_files_per_trigger).select("bi_reference", "source_file", "loaded_at", *FEATURES)
     scored = score(model, rows).select("bi_reference", "source_file", "loaded_at", "p_cyber",
                                        "predicted_category")
     run_until_caught_up(scored.writeStream.format("parquet").option("path", out).outputMode("append"),
