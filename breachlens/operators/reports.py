@@ -409,14 +409,16 @@ FROM tr
 def top_type_trend(view: DataFrame, n: int = 5, weight: str | None = None) -> DataFrame:
     """Quarterly counts of the n most frequent incident types of the whole selection.
 
-    The selection is reduced once to (period, type) counts; the top types are
-    chosen from those counts and kept with a semi join against at most n rows.
+    The selection is scanned once and reduced to (period, type) counts; each
+    type's total and its rank among types are windows over those counts, whose
+    number is bounded by periods x types, never by rows.
     """
     cells = (view.where(F.col("incident_type").isNotNull())
              .groupBy("period", "incident_type").agg(tally(None, weight).alias("incidents")))
-    top = (cells.groupBy("incident_type").agg(F.sum("incidents").alias("total"))
-           .orderBy(F.desc("total"), F.asc("incident_type")).limit(n).select("incident_type"))
-    return cells.join(F.broadcast(top), "incident_type", "left_semi").select("period", "incident_type", "incidents")
+    total = F.sum("incidents").over(Window.partitionBy("incident_type"))
+    ranked_types = cells.withColumn("_total", total).withColumn(
+        "_rank", F.dense_rank().over(Window.orderBy(F.desc("_total"), F.asc("incident_type"))))
+    return ranked_types.where(F.col("_rank") <= n).select("period", "incident_type", "incidents")
 
 
 def with_period_share(trend: DataFrame, partition: tuple[str, ...] = ("period",)) -> DataFrame:

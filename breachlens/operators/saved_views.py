@@ -115,20 +115,18 @@ def saved_view_kpis(clean: DataFrame, view_rows: DataFrame, views: DataFrame) ->
     cells = selection_cells(view_rows, (), measures)
     per_view = (select_cells(views, cells).groupBy("view_id")
                 .agg(*[F.sum(m).alias(m) for m in measures]))
-    # The table's year range, one row by construction, for views selecting all years.
-    table_years = F.broadcast(clean.agg(F.min("year").alias("_tmin"), F.max("year").alias("_tmax"))
-                              .withColumn("_all_years", F.lit(True)))
-    v = views.select("view_id", "years")
-    v = v.join(table_years, v["years"].isNull() == table_years["_all_years"], "left")
-    out = v.join(per_view, "view_id", "left")
+    # The table's year range (scalar subqueries) for views selecting all years.
+    table_min = clean.agg(F.min("year")).scalar()
+    table_max = clean.agg(F.max("year")).scalar()
+    out = views.select("view_id", "years").join(per_view, "view_id", "left")
     total = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return out.select(
         "view_id",
         total.alias("total_incidents"),
         pct(F.coalesce(F.col("cyber"), F.lit(0)), total).alias("pct_cyber"),
         pct(F.coalesce(F.col("high"), F.lit(0)), total).alias("pct_high_impact"),
-        F.when(F.col("years").isNull(), F.col("_tmin")).otherwise(F.array_min("years")).alias("year_min"),
-        F.when(F.col("years").isNull(), F.col("_tmax")).otherwise(F.array_max("years")).alias("year_max"),
+        F.when(F.col("years").isNull(), table_min).otherwise(F.array_min("years")).alias("year_min"),
+        F.when(F.col("years").isNull(), table_max).otherwise(F.array_max("years")).alias("year_max"),
     )
 
 
@@ -168,10 +166,10 @@ def saved_view_top_type_share(view_rows: DataFrame, views: DataFrame, default_n:
     counts = (select_cells(views.withColumn("_n", F.coalesce("top_n", F.lit(default_n))), cells, ("_n",))
               .groupBy("view_id", "_n", "period", "incident_type")
               .agg(F.sum("incidents").cast("bigint").alias("incidents")))
-    totals = counts.groupBy("view_id", "_n", "incident_type").agg(F.sum("incidents").alias("_total"))
-    rank = F.row_number().over(Window.partitionBy("view_id").orderBy(F.desc("_total"), F.asc("incident_type")))
-    top = totals.withColumn("_rank", rank).where(F.col("_rank") <= F.col("_n")).select("view_id", "incident_type")
-    kept = counts.join(top, ["view_id", "incident_type"], "left_semi")
+    total = F.sum("incidents").over(Window.partitionBy("view_id", "incident_type"))
+    rank = F.dense_rank().over(Window.partitionBy("view_id").orderBy(F.desc("_total"), F.asc("incident_type")))
+    kept = (counts.withColumn("_total", total).withColumn("_rank", rank)
+            .where(F.col("_rank") <= F.col("_n")))
     share = F.col("incidents").cast("double") / F.sum("incidents").over(Window.partitionBy("view_id", "period"))
     return kept.select("view_id", "period", "incident_type", "incidents", share.alias("share"))
 
