@@ -53,142 +53,175 @@ def filter_incidents(spark: SparkSession, root: str, years=(2019, 2020, 2021), s
 
 
 def high_impact_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Default-view rows whose band affected a thousand or more data subjects."""
     return inc.high_impact(_view(spark, root))
 
 
 # ------------------------------------------------------------ dashboard panels
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Incident count, percent cyber, percent high impact and year range of the default view."""
     return rep.headline_kpis(_clean(spark, root))
 
 
 def kpis_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Headline indicators per year of the default view."""
     return rep.kpis_by(_view(spark, root), "year")
 
 
 def kpis_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Headline indicators per sector of the default view."""
     return rep.kpis_by(_view(spark, root), "sector")
 
 
 def quarterly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Percent cyber and percent high impact per quarter of the default view."""
     return rep.kpis_by(_view(spark, root), "period")
 
 
 def incidents_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly counts by category of the default view, in period order."""
     return rep.incidents_over_time(_view(spark, root))
 
 
 def incidents_over_time_dense(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly counts by category with zeros for every unobserved pair."""
     return rep.incidents_over_time_dense(_view(spark, root))
 
 
 def sector_year_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly counts per sector with the change against the previous year."""
     return rep.sector_year_trend(_view(spark, root))
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per category, largest first, with rank."""
     return rep.category_counts(_view(spark, root))
 
 
 def sector_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per observed (sector, category) pair."""
     return rep.sector_category_counts(_view(spark, root))
 
 
 def sector_category_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Heat-map grid: one row per sector, a count column per category."""
     return rep.sector_category_matrix(_view(spark, root))
 
 
 def facet_crosstab(spark: SparkSession, root: str, col_a: str = "time_to_report",
                    col_b: str = "incident_category") -> DataFrame:
+    """Counts of every observed pair of values of two raw columns."""
     return rep.facet_crosstab(inc.default_view(tables.incident_reports(spark, root)), col_a, col_b)
 
 
 def type_label_purity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each incident type determines the cyber label."""
     return rep.type_label_purity(tables.incident_reports(spark, root))
 
 
 def impact_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Counts by impact band and category, every band for every category."""
     return rep.impact_by_category(_view(spark, root))
 
 
 def impact_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and shares of the six impact bands."""
     return rep.impact_distribution(_view(spark, root))
 
 
 def top_incident_types(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent incident types of the default view."""
     return rep.top_incident_types(_view(spark, root))
 
 
 def sector_drilldown(spark: SparkSession, root: str, sector: str | None = "Health care") -> DataFrame:
+    """The ten most frequent incident types within one sector (None: all sectors)."""
     return rep.sector_drilldown(_view(spark, root), sector)
 
 
 def sector_drilldown_all(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent incident types of every sector."""
     return rep.sector_drilldown_all(_view(spark, root))
 
 
 def top_type_trend(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Quarterly counts of the n most frequent incident types."""
     return rep.top_type_trend(_view(spark, root), n)
 
 
 def top_type_share(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Each top type's share of its quarter among the top types."""
     return rep.top_type_share(_view(spark, root), n)
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted choices of every filter and scenario input over the whole table."""
     return rep.facet_values(_clean(spark, root))
 
 
 def drilldown_options(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors offered by the drill-down selector, in code point order."""
     return rep.drilldown_options(_view(spark, root))
 
 
 # ------------------------------------------------------------ saved views
 
 def saved_view_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline indicators of every saved view."""
     clean = _clean(spark, root)
     return sv.saved_view_kpis(clean, inc.default_view(clean), tables.saved_views(spark, root))
 
 
 def saved_view_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly counts by category of every saved view."""
     return sv.saved_view_over_time(_view(spark, root), tables.saved_views(spark, root))
 
 
 def saved_view_top_type_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved view, quarterly shares of its own top incident types."""
     return sv.saved_view_top_type_share(_view(spark, root), tables.saved_views(spark, root))
 
 
 def saved_view_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved view, the ten most frequent types within its drill-down sector."""
     return sv.saved_view_drilldown(_view(spark, root), tables.saved_views(spark, root))
 
 
 def saved_view_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved view, band by category counts with every band shown."""
     return sv.saved_view_impact(_view(spark, root), tables.saved_views(spark, root))
 
 
 # ------------------------------------------------------------ quality audits
 
 def label_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Label values differing only in case or surrounding spaces."""
     return qa.label_variants(tables.incident_reports(spark, root))
 
 
 def unmapped_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of quarter, band and category values the cleaning rules do not recognise."""
     return qa.unmapped_label_audit(tables.incident_reports(spark, root))
 
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row contents occurring more than once, with their number of copies."""
     return qa.duplicate_rows(tables.incident_reports(spark, root))
 
 
 def repeated_references(spark: SparkSession, root: str) -> DataFrame:
+    """References carrying several rows: copies, distinct contents, files, load span."""
     return qa.repeated_references(tables.incident_reports(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per load quarter and number of quarters between incident and load."""
     return qa.late_arrivals(tables.incident_reports(spark, root))
 
 
 def normalize_null_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Risk scenarios with missing-value tokens turned into nulls."""
     return qa.normalize_null_tokens(tables.risk_scenarios(spark, root)).select(
         "scenario_id", *CATEGORICAL_FEATURES, "year")
 
@@ -196,18 +229,22 @@ def normalize_null_tokens(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ approximate summaries
 
 def approx_distinct_references(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct references per year (HyperLogLog)."""
     return ax.approx_distinct_references(tables.incident_reports(spark, root))
 
 
 def approx_top_types(spark: SparkSession, root: str) -> DataFrame:
+    """Incident types holding at least one percent of the default view, estimated counts."""
     return ax.approx_top_types(inc.default_view(tables.incident_reports(spark, root)))
 
 
 def approx_band_median_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median impact band per sector."""
     return ax.approx_band_median_by_sector(_view(spark, root))
 
 
 def sample_incidents(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Reproducible Bernoulli sample of the default view's clean rows."""
     return ax.sample_incidents(_view(spark, root), fraction, seed)
 
 
@@ -227,14 +264,17 @@ def ingest_incident_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined release-file records with their reason."""
     return ex.extract_rejects(tables.extract_lines(spark, root))
 
 
 def extract_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per release file: lines, blank lines, records, kept, rejected, header mismatches."""
     return ex.extract_load_summary(tables.extract_lines(spark, root))
 
 
 def extract_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Header fields of every release file mapped to the standard column names."""
     return ex.extract_layouts(tables.extract_lines(spark, root))
 
 
@@ -276,18 +316,22 @@ def train_cyber_classifier(spark: SparkSession, root: str, test_size: float = 0.
 
 
 def label_features(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled rows projected to the seven model inputs and a 0/1 cyber label."""
     return _labelled(spark, root)
 
 
 def stratified_split(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Every labelled row assigned to train or test, exact sizes per class, seeded."""
     return sp.stratified_split(_labelled(spark, root), _MODEL_COLUMNS, "label", test_size, seed)
 
 
 def feature_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """One-hot levels of each categorical input with order and frequency."""
     return mf.feature_vocabulary(_labelled(spark, root))
 
 
 def scenario_unseen_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Scenario values the classifier never saw, which it ignores when scoring."""
     return mf.scenario_unseen_levels(tables.risk_scenarios(spark, root), _labelled(spark, root))
 
 
@@ -318,6 +362,7 @@ def calibration_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision and recall on held-out rows at thresholds 0.1 to 0.9."""
     home = _model_home(spark, root)
     model = clf.load_model(f"{home}/classifier")
     test = (spark.read.parquet(f"{home}/split").where(F.col(sp.TEST_COPIES) > 0)
