@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from breachlens.session import new_run_dir
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's expressions this is all but space, tab, line breaks, form feed and vertical tab.
+WORD = r"\S+"
 
 
 def lower_ascii(text: Column) -> Column:

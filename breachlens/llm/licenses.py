@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from breachlens.llm.common import lower_ascii
 from breachlens.sources.tables import read_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All but ASCII punctuation, spaces and capitals. Java finds this class many times faster than its complement negated.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 ANCHORS = 2
 LEAST_SHARE = 0.7
 
