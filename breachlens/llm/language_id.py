@@ -22,7 +22,7 @@ from breachlens.sources.tables import read_table
 
 UNDETERMINED = "und"
 LONGEST_WORD = 24
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 1_000_000
 SMOOTHING = 0.1
 
 

@@ -21,7 +21,7 @@ from breachlens.llm.pieces import (SPACE_MARK, Lattice, Vocabulary, cut_long, di
 from breachlens.sources.tables import read_table
 
 LONGEST_WORD = 24
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 1_000_000
 ESCAPED_MARK = 0x110000
 
 
