@@ -20,8 +20,9 @@ from breachlens.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with a language; those without a letter go. A missing language label is filled in."""
     found = identify(docs, train(docs.where(~held_out(docs["doc_id"]))))
-    return (found.where(F.col("lang_pred") != UNDETERMINED)
-            .select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*[
+        F.coalesce(F.col("row.lang"), F.col("lang_pred")).alias("lang") if c == "lang" else F.col("row")[c].alias(c)
+        for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
