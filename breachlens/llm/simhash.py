@@ -107,6 +107,7 @@ def _search(batches: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.DataFra
         if last is not None:
             batch = pd.concat([last, batch])
         choice, shard, print_ = (batch[c].to_numpy() for c in ("choice", "shard", "print"))
+        print_ = print_.astype(np.int64).view(np.uint64)  # Python counts the bits of a negative number's opposite
         same = (choice[1:] == choice[:-1]) & (shard[1:] == shard[:-1])
         links = []
         for i in np.flatnonzero(same):
@@ -117,7 +118,7 @@ def _search(batches: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.DataFra
             tree = None
         last = batch.iloc[-1:]
         if links:
-            yield pd.DataFrame(links, columns=["a", "b"])
+            yield pd.DataFrame(np.array(links, dtype=np.uint64).view(np.int64), columns=["a", "b"])
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
