@@ -27,7 +27,7 @@ def main() -> None:
         for name, fn in sorted(available().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     df = available()[args.job](spark, args.tables)
     if args.out:
         df.write.parquet(args.out)

@@ -29,8 +29,8 @@ def quarter_month(quarter: Column | str = "quarter") -> Column:
 
 
 def period_date(year: Column | str = "year", month: Column | str = "month") -> Column:
-    """First day of the given month of the year; null when the year is null."""
-    return F.make_date(_col(year), _col(month), F.lit(1))
+    """First day of the given month of the year; null when the year is null or outside 1 to 9999."""
+    return F.when(_col(year).between(1, 9999), F.make_date(_col(year), _col(month), F.lit(1)))
 
 
 def band_rank(band: Column | str = "subjects_band", levels: Sequence[str] = BANDS) -> Column:

@@ -18,6 +18,7 @@ from breachlens.model import features as mf
 from breachlens.model import split as sp
 
 from breachlens.operators import approx as ax
+from breachlens.operators import exposure as exp
 from breachlens.operators import incidents as inc
 from breachlens.operators import quality as qa
 from breachlens.operators import reports as rep
@@ -40,7 +41,7 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ clean rows
 
 def clean_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Write the clean incident table (one folder per release file) and return it."""
+    """Write the clean incident table (one folder per year) and return it."""
     path = new_run_dir(spark, "clean_incidents")
     inc.write_clean_table(_clean(spark, root), path)
     return inc.read_clean_table(spark, path)
@@ -57,6 +58,21 @@ def high_impact_incidents(spark: SparkSession, root: str) -> DataFrame:
     return inc.high_impact(_view(spark, root))
 
 
+def data_type_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per kind of data, year and category."""
+    return exp.data_type_exposure(_view(spark, root))
+
+
+def time_to_report_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of reporting delays per sector and year."""
+    return exp.time_to_report_by_sector(_view(spark, root))
+
+
+def decision_outcomes_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Mix of regulator decisions per incident type and impact band."""
+    return exp.decision_outcomes_by_type(_view(spark, root))
+
+
 # ------------------------------------------------------------ dashboard panels
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:

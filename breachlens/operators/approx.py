@@ -53,5 +53,13 @@ def approx_band_median_by_sector(view: DataFrame, accuracy: int = 10000) -> Data
 
 
 def sample_incidents(view: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Reproducible Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return view.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row is kept independently with probability ``fraction``.
+
+    A seeded hash of a row's content and its number among equal rows decides, so the same seed and rows give the
+    same sample however the table is split into files and tasks.
+    """
+    columns = view.columns
+    copies = (view.groupBy(*columns).agg(F.count("*").alias("_copies"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))))
+    chance = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(1 << 52)) / float(1 << 52)
+    return copies.where(chance < fraction).select(*columns)

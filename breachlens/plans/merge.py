@@ -24,7 +24,9 @@ def merged_deliveries(spark: SparkSession, ledger_path: str) -> set[str]:
     """Names of the deliveries already merged (the ledger holds one row per delivery)."""
     try:
         return {r.delivery for r in spark.read.parquet(ledger_path).select("delivery").collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 

@@ -22,12 +22,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "breachlens",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "breachlens",
                   extra_conf: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC clock, AQE on, no web UI)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the settings the jobs assume (UTC clock, AQE on, no web UI).
+
+    Master and shuffle partitions are left as the cluster or ``spark-submit`` sets them unless given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,7 +43,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a private one only if none is set."""
+    """The session's checkpoint folder; in local mode a private one is created if none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -45,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="breachlens-"))
     return sc.getCheckpointDir().rstrip("/")

@@ -10,11 +10,16 @@ types (a year that is not a number becomes null).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from breachlens.schema import COLUMN_HEADERS, CONTENT_COLUMNS, CONTENT_SCHEMA
+from breachlens.functions.cleaning import null_if_token
+from breachlens.operators.incidents import clean_incidents
+from breachlens.schema import COLUMN_HEADERS, CONTENT_COLUMNS, CONTENT_SCHEMA, NULL_TOKENS
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -33,19 +38,42 @@ def write_incidents_csv(df: DataFrame, path: str) -> None:
     out.write.options(**_CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
-def read_incidents_csv(spark: SparkSession, path: str, schema: T.StructType = CONTENT_SCHEMA) -> DataFrame:
-    """Read headered CSV files, binding each declared column to its header name.
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files of a folder, grouped by their first line. Empty files are left out."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("place"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return [sorted(r.files) for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+
 
-    Quoted fields may span lines, so files are read whole (one task per file);
-    parallelism comes from the number of files.
+def read_incidents_csv(spark: SparkSession, path: str, schema: T.StructType = CONTENT_SCHEMA, null_tokens: Sequence[str] = (),
+                       line_breaks: bool = True) -> DataFrame:
+    """Read headered CSV files, binding each declared column to the header of that name in its own file.
+
+    Values equal to one of ``null_tokens`` become null before they are cast. Quoted fields may span lines, so a file is
+    read by one task; without ``line_breaks`` inside fields, large files are split over tasks.
     """
     read_opts = {k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"}
-    raw = spark.read.options(**read_opts).option("multiLine", "true").option("inferSchema", "false").csv(path)
-    present = set(raw.columns)
-    cols = []
-    for field in schema.fields:
-        header = COLUMN_HEADERS.get(field.name, field.name)
-        value = F.col(f"`{header}`") if header in present else F.lit(None)
-        cols.append((value.try_cast(field.dataType) if field.dataType != T.StringType() else value.cast("string"))
-                    .alias(field.name))
-    return raw.select(*cols)
+    parts = []
+    for files in files_by_header(spark, path):
+        raw = spark.read.options(**read_opts).option("multiLine", str(line_breaks).lower()).option("inferSchema", "false").csv(files)
+        columns = []
+        for field in schema.fields:
+            header = COLUMN_HEADERS.get(field.name, field.name)
+            value = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
+            if null_tokens:
+                value = null_if_token(value, null_tokens)
+            columns.append(value.try_cast(field.dataType).alias(field.name))
+        parts.append(raw.select(*columns))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
+
+
+def load_published_csv(spark: SparkSession, path: str, table_path: str, line_breaks: bool = True) -> DataFrame:
+    """Load a folder of published CSV files into a new clean incident table, and return the table.
+
+    Missing-value tokens become null. The table has the content columns with month, period and impact band.
+    """
+    raw = read_incidents_csv(spark, path, null_tokens=NULL_TOKENS, line_breaks=line_breaks)
+    loaded = clean_incidents(raw.withColumns({"source_file": F.lit(None).cast("string"), "loaded_at": F.lit(None).cast("timestamp")}))
+    loaded.drop("source_file", "loaded_at").write.parquet(table_path)
+    return spark.read.parquet(table_path)
