@@ -269,14 +269,11 @@ def sample_incidents(spark: SparkSession, root: str, fraction: float = 0.01, see
 def ingest_incident_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Parse every release file, write kept rows and quarantined records, return the kept rows.
 
-    Both tables hold one folder per release file and are written with dynamic
-    partition overwrite, so loading a file again replaces its earlier rows.
+    A file loaded again into the same tables replaces its earlier rows.
     """
-    lines = tables.extract_lines(spark, root)
     run = new_run_dir(spark, "ingest")
-    ex.write_ingested(ex.ingest_extracts(lines), f"{run}/incidents")
-    ex.write_rejects(ex.extract_rejects(lines), f"{run}/rejects")
-    return ex.read_ingested(spark, f"{run}/incidents")
+    ex.load_extracts(tables.extract_lines(spark, root), 0, run)
+    return ex.loaded_rows(spark, run)
 
 
 def extract_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -47,15 +47,15 @@ SELECT * FROM ({DEFAULT_VIEW_SQL}) AS v WHERE band_rank >= 4
 """
 
 
-def clean_incidents(raw: DataFrame) -> DataFrame:
-    """Landed rows with month, period and band_rank; unlisted bands become null."""
+def clean_incidents(raw: DataFrame, *carry: str) -> DataFrame:
+    """Landed rows with month, period and band_rank, and the columns to carry along; unlisted bands become null."""
     rank = band_rank("subjects_band")
     month = quarter_month("quarter")
     return (
         raw.withColumns({"month": month, "band_rank": rank})
         .withColumn("period", period_date("year", "month"))
         .withColumn("subjects_band", F.when(F.col("band_rank").isNotNull(), F.col("subjects_band")))
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *carry)
     )
 
 

@@ -1,52 +1,25 @@
-"""Keep the clean incident table current by merging release deliveries.
+"""Keep the clean incident table current by merging release files as they are delivered.
 
-The table holds one folder per release file (``source_file``). Each delivery
-is cleaned and written with dynamic partition overwrite, so every release it
-contains replaces that release's earlier rows and new releases are added;
-other releases are untouched. A ledger records each merged delivery, so a
-restarted run resumes after the last one, and replaying a delivery is
-harmless because the overwrite is idempotent.
+Deliveries are numbered in order. A run takes all that came after the last merged one, in one job however many there
+are, and a file that was delivered again replaces its earlier rows. The ledger records each merged file, so a restarted
+run goes on where the last one ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from breachlens.operators.incidents import clean_incidents, read_clean_table
-from breachlens.schema import RAW_COLUMNS
-
-
-def merged_deliveries(spark: SparkSession, ledger_path: str) -> set[str]:
-    """Names of the deliveries already merged (the ledger holds one row per delivery)."""
-    try:
-        return {r.delivery for r in spark.read.parquet(ledger_path).select("delivery").collect()}
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()
 
+from breachlens.operators.incidents import clean_incidents
+from breachlens.sources import deliveries as dv
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, name: str, table_path: str, ledger_path: str) -> None:
-    """Merge one delivery of raw rows into the clean table, then record it in the ledger."""
-    clean = clean_incidents(delivery.select(*RAW_COLUMNS))
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(table_path))
-    (spark.createDataFrame([(name,)], "delivery string")
-     .withColumn("merged_at", F.current_timestamp())
-     .write.mode("append").parquet(ledger_path))
+TABLE, FILE = "incidents", "source_file"
 
 
-def merge_all(spark: SparkSession, deliveries: Iterable[tuple[str, str]], table_path: str,
-              ledger_path: str) -> DataFrame:
-    """Merge (name, parquet path) deliveries in order, skipping those the ledger already holds."""
-    done = merged_deliveries(spark, ledger_path)
-    for name, path in deliveries:
-        if name in done:
-            continue
-        merge_delivery(spark, spark.read.parquet(path), name, table_path, ledger_path)
-        done.add(name)
-    return read_clean_table(spark, table_path)
+def merge_deliveries(spark: SparkSession, delivered: DataFrame, path: str) -> DataFrame:
+    """Merge the raw rows whose ``delivery`` number is not merged yet, and return the current clean table."""
+    last = dv.last_delivery(spark, path, FILE)
+    new = delivered.where(F.col("delivery") > last).withColumn(dv.DELIVERY, F.col("delivery").cast("long"))
+    clean = clean_incidents(new, dv.DELIVERY)
+    dv.add_load({TABLE: clean}, new.select(FILE, dv.DELIVERY), last + 1, path)
+    return dv.current_rows(spark, path, TABLE, FILE, clean.drop(dv.DELIVERY).schema)

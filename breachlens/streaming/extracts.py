@@ -1,12 +1,12 @@
 """Continuous ingestion of release files.
 
 Release files land whole as Parquet drops of their lines. Each micro-batch is
-parsed exactly like the batch ingestion; kept rows go to the clean table and
-quarantined records to a side table, both with one folder per release file
-and dynamic partition overwrite. A release delivered again therefore replaces
-its earlier rows, and a batch replayed after a stop rewrites the same
-folders, so restarts neither lose nor repeat rows. The file source's
-checkpoint records which drops have been processed.
+parsed exactly like the batch ingestion and is one numbered load of the
+tables under ``path``. A release delivered again therefore replaces its
+earlier rows and rejects, and a batch replayed after a stop rewrites its own
+load, so restarts neither lose nor repeat rows. The checkpoint records which
+drops have been processed; since it also numbers the loads, tables and
+checkpoint belong together.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from breachlens.streaming.common import run_until_caught_up
 LINE_SCHEMA = "file_name string, line_no int, line string"
 
 
-def stream_ingest_extracts(spark: SparkSession, landing: str, table: str, rejects: str, checkpoint: str,
+def stream_ingest_extracts(spark: SparkSession, landing: str, path: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
@@ -28,16 +28,6 @@ def stream_ingest_extracts(spark: SparkSession, landing: str, table: str, reject
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # Equal (file_name, line_no) rows are copies of one line, e.g. a release delivered twice in a batch.
-        unique = batch.dropDuplicates(["file_name", "line_no"])
-        parsed = ex.parsed_records(unique).persist()
-        try:
-            ex.write_ingested(ex.kept_rows(parsed), table)
-            ex.write_rejects(ex.rejected_records(parsed), rejects)
-        finally:
-            parsed.unpersist()
+        ex.load_extracts(batch.dropDuplicates(["file_name", "line_no"]), batch_id, path)
 
     run_until_caught_up(lines.writeStream.foreachBatch(load), checkpoint)
-
-
-def ingested(spark: SparkSession, table: str) -> DataFrame:
-    return ex.read_ingested(spark, table)

@@ -1,6 +1,6 @@
 """Dashboard refresh panels equal the row-level reports; CSV files round-trip exactly."""
 
-import pytest
+from pyspark.sql import functions as F
 
 from breachlens import jobs
 from breachlens.operators import incidents as inc
@@ -9,6 +9,8 @@ from breachlens.plans import dashboard as dash
 from breachlens.plans import merge
 from breachlens.session import new_run_dir
 from breachlens.sources import csv_files, tables
+from breachlens.sources import deliveries as dv
+from breachlens.sources import extracts as ex
 
 
 def _same(a, b):
@@ -65,13 +67,25 @@ def test_csv_round_trip_keeps_values(spark, small_root):
 def test_merge_replaces_redelivered_releases(spark, small_root):
     raw = tables.incident_reports(spark, small_root)
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
-    run = new_run_dir(spark, "merge-test")
-    first, second = files[: len(files) // 2], files[len(files) // 2:]
-    raw.where(raw.source_file.isin(first)).write.parquet(f"{run}/d1")
-    raw.where(raw.source_file.isin(second)).write.parquet(f"{run}/d2")
-    raw.where(raw.source_file.isin(first[:3])).write.parquet(f"{run}/d3")
-    deliveries = [("d1", f"{run}/d1"), ("d2", f"{run}/d2"), ("d3", f"{run}/d3")]
-    merge.merge_all(spark, deliveries[:1], f"{run}/table", f"{run}/ledger")
-    table = merge.merge_all(spark, deliveries, f"{run}/table", f"{run}/ledger")
-    _same(table, inc.clean_incidents(raw))
-    assert merge.merged_deliveries(spark, f"{run}/ledger") == {"d1", "d2", "d3"}
+    order = spark.createDataFrame(list(enumerate(files + files[:3])), "delivery long, source_file string")
+    delivered, path = raw.join(order, "source_file"), new_run_dir(spark, "merge-test")
+    # The first delivery of the first file had other rows.
+    delivered = delivered.withColumn("sector", F.when(F.col("delivery") > 0, F.col("sector")))
+    merge.merge_deliveries(spark, delivered.where("delivery < 4"), path)
+    _same(merge.merge_deliveries(spark, delivered, path), inc.clean_incidents(raw))
+    # A restart with nothing new changes nothing.
+    _same(merge.merge_deliveries(spark, delivered, path), inc.clean_incidents(raw))
+    assert dv.ledger(spark, path, "source_file").count() == len(files) + 3
+
+
+def test_reloaded_file_leaves_no_old_rows(spark):
+    # Made-up release files. The second delivery of 202001 has only a header, that of b.csv one row without a reject.
+    def load(number, files):
+        rows = [(name, i + 1, line) for name, text in files.items() for i, line in enumerate(text)]
+        ex.load_extracts(spark.createDataFrame(rows, "file_name string, line_no int, line string"), number, path)
+    path = new_run_dir(spark, "reload-test")
+    load(0, {"202001": ["Year,Sector", "2020,a", "20x1,b"], "b.csv": ["Year,Sector", "2021,c", "2021,d,e"], "c.csv": ["Year", "2022"]})
+    assert ex.loaded_rows(spark, path).count() == 3 and ex.loaded_rejects(spark, path).count() == 2
+    load(1, {"202001": ["Year,Sector"], "b.csv": ["Year,Sector", "2021,z"]})
+    assert {(r.file_name, r.year, r.sector) for r in ex.loaded_rows(spark, path).collect()} == {("b.csv", 2021, "z"), ("c.csv", 2022, None)}
+    assert ex.loaded_rejects(spark, path).count() == 0

@@ -46,10 +46,10 @@ def test_ingest_stream_replaces_redelivered_file(spark, small_root):
     lines = tables.extract_lines(spark, small_root)
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     run = new_run_dir(spark, "ingest-stream-test")
-    landing, table, rejects, ckpt = f"{run}/landing", f"{run}/t", f"{run}/r", f"{run}/c"
+    landing, path, ckpt = f"{run}/landing", f"{run}/t", f"{run}/c"
     lines.where(F.col("file_name") == files[0]).write.parquet(landing, mode="append")
-    sx.stream_ingest_extracts(spark, landing, table, rejects, ckpt)
+    sx.stream_ingest_extracts(spark, landing, path, ckpt)
     # Every file now, the first one delivered again.
     lines.write.parquet(landing, mode="append")
-    sx.stream_ingest_extracts(spark, landing, table, rejects, ckpt, max_files_per_trigger=1)
-    _same(sx.ingested(spark, table), jobs.ex.ingest_extracts(lines))
+    sx.stream_ingest_extracts(spark, landing, path, ckpt, max_files_per_trigger=1)
+    _same(jobs.ex.loaded_rows(spark, path), jobs.ex.ingest_extracts(lines))
