@@ -18,6 +18,7 @@ from breachlens.model import features as mf
 from breachlens.model import split as sp
 
 from breachlens.operators import approx as ax
+from breachlens.operators import consolidation as con
 from breachlens.operators import exposure as exp
 from breachlens.operators import incidents as inc
 from breachlens.operators import quality as qa
@@ -264,6 +265,32 @@ def sample_incidents(spark: SparkSession, root: str, fraction: float = 0.01, see
     return ax.sample_incidents(_view(spark, root), fraction, seed)
 
 
+# ------------------------------------------------------------ consolidation
+
+def saved_view_facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """The filter choices still available inside each saved view."""
+    return sv.saved_view_facet_values(_view(spark, root), tables.saved_views(spark, root))
+
+
+def incident_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Write incident counts for every combination of five dimensions with all subtotals, and return them."""
+    path = new_run_dir(spark, "incident_cube")
+    con.incident_cube(_view(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def consolidate_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per report reference, with all values that its rows state."""
+    return con.consolidate_incidents(_clean(spark, root))
+
+
+def harmonize_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows with one spelling per label; the replaced spellings are written as a table."""
+    raw, path = tables.incident_reports(spark, root), new_run_dir(spark, "label_replacements")
+    con.label_replacements(raw).write.parquet(path)
+    return con.harmonize_labels(raw, spark.read.parquet(path))
+
+
 # ------------------------------------------------------------ release files
 
 def ingest_incident_extracts(spark: SparkSession, root: str) -> DataFrame:

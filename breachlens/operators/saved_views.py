@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions import is_high_impact
 from breachlens.operators.incidents import DEFAULT_VIEW_SQL
-from breachlens.operators.reports import _band_rows, pct
+from breachlens.operators.reports import FACET_COLUMNS, _band_rows, pct
 from breachlens.schema import BANDS, CYBER
 
 _DIMS = (("year", "int", "years"), ("sector", "string", "sectors"),
@@ -217,3 +217,24 @@ def saved_view_impact(view_rows: DataFrame, views: DataFrame) -> DataFrame:
                .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
     return (per_cat.select("view_id", "incident_category", _band_rows())
             .select("view_id", "subjects_band", "band_rank", "incident_category", "incidents"))
+
+
+SAVED_VIEW_FACET_VALUES_SQL = f"""
+WITH {_SELECTED_SQL},
+f AS (SELECT view_id, 'year' AS facet, CAST(year AS VARCHAR) AS value, year AS num FROM sel
+      {" ".join(f"UNION SELECT view_id, '{c}', {c}, NULL FROM sel" for c in FACET_COLUMNS if c != "year")})
+SELECT view_id, facet, value, CAST(row_number() OVER (PARTITION BY view_id, facet ORDER BY num, value) AS INTEGER) AS position
+FROM f WHERE value IS NOT NULL
+"""
+
+
+def saved_view_facet_values(view_rows: DataFrame, views: DataFrame) -> DataFrame:
+    """The sorted choices that each facet still offers among the rows that a view selects."""
+    dims = [d for d, _, _ in _DIMS]
+    values = view_rows.select(*dims, F.inline(F.array(*[
+        F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("value"),
+                 (F.col("year") if f == "year" else F.lit(None).cast("int")).alias("_num")) for f in FACET_COLUMNS])))
+    cells = selection_cells(values.where(F.col("value").isNotNull()), ("facet", "value", "_num"), {"n": F.count("*")})
+    offered = select_cells(views, cells).select("view_id", "facet", "value", "_num").distinct()
+    position = F.row_number().over(Window.partitionBy("view_id", "facet").orderBy("_num", "value"))
+    return offered.select("view_id", "facet", "value", position.alias("position"))
