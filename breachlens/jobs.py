@@ -10,11 +10,16 @@ Run one from the command line with ``python -m breachlens <job> <tables>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from breachlens.model import classifier as clf
+from breachlens.model import comparison as cmp
 from breachlens.model import evaluation as ev
 from breachlens.model import features as mf
+from breachlens.model import monitoring as mon
 from breachlens.model import split as sp
 
 from breachlens.operators import approx as ax
@@ -25,8 +30,9 @@ from breachlens.operators import quality as qa
 from breachlens.operators import reports as rep
 from breachlens.operators import saved_views as sv
 from breachlens.plans import dashboard as dash
+from breachlens.plans import saved_dashboards
 from breachlens.schema import CATEGORICAL_FEATURES, FEATURES, LABELS
-from breachlens.session import new_run_dir
+from breachlens.session import new_run_dir, shared_dir
 from breachlens.sources import extracts as ex
 from breachlens.sources import tables
 
@@ -39,6 +45,13 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
     return inc.default_view(_clean(spark, root))
 
 
+def _stored(df: DataFrame, kind: str) -> DataFrame:
+    """The rows of ``df`` from a table written once, for results that use them several times."""
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------ clean rows
 
 def clean_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -186,8 +199,8 @@ def drilldown_options(spark: SparkSession, root: str) -> DataFrame:
 
 def saved_view_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline indicators of every saved view."""
-    clean = _clean(spark, root)
-    return sv.saved_view_kpis(clean, inc.default_view(clean), tables.saved_views(spark, root))
+    cells = _stored(dash.counted_cells(_clean(spark, root)), "view_cells")
+    return sv.saved_view_kpis(cells, inc.default_view(cells), tables.saved_views(spark, root), weight="n")
 
 
 def saved_view_over_time(spark: SparkSession, root: str) -> DataFrame:
@@ -321,19 +334,39 @@ def extract_layouts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ classifier
 
 _MODEL_COLUMNS = list(FEATURES) + ["label"]
-_trained_models: dict[tuple[str, str], str] = {}
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
     return mf.label_features(tables.incident_reports(spark, root))
 
 
+def _model_kind(spark: SparkSession, root: str, kind: str) -> str:
+    """Folder name for models of the present labelled rows: equal for equal rows, another when the table changes."""
+    values = [x for c in _MODEL_COLUMNS for x in (F.col(c), F.col(c).isNull())]
+    rows, hashes = _labelled(spark, root).agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).first()
+    return f"{kind}/{rows}-{hashes or 0}"
+
+
+def _saved_home(spark: SparkSession, kind: str, last: str) -> str | None:
+    """A finished folder of this kind under the shared folder, from this process or an earlier one."""
+    base = f"{shared_dir(spark)}/{kind}"
+    try:
+        found = spark.read.parquet(f"{base}/*/{last}").select("_metadata.file_path").first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found and f"{base}/{found['file_path'].split('/')[-len(last.split('/')) - 2]}"
+
+
 def _model_home(spark: SparkSession, root: str) -> str:
-    """Folder of the classifier trained on this table folder in this session, training it if needed."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _trained_models:
+    """Folder of the saved classifier for the present labelled rows, which is trained if there is none."""
+    kind = _model_kind(spark, root, "cyber_classifier")
+    home = _saved_home(spark, kind, "report")
+    if home is None:
         train_cyber_classifier(spark, root)
-    return _trained_models[key]
+        home = _saved_home(spark, kind, "report")
+    return home
 
 
 def train_cyber_classifier(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -342,7 +375,8 @@ def train_cyber_classifier(spark: SparkSession, root: str, test_size: float = 0.
     The split is written once (cutting its lineage) and read back by the fit,
     the evaluation and later by the threshold sweep.
     """
-    home = new_run_dir(spark, "cyber_classifier")
+    plain = (test_size, seed) == (0.2, 42)
+    home = new_run_dir(spark, _model_kind(spark, root, "cyber_classifier" if plain else f"cyber_classifier-{test_size}-{seed}"))
     counted = sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS)
     sp.assign_test_copies(counted, _MODEL_COLUMNS, "label", test_size, seed).write.parquet(f"{home}/split")
     assigned = spark.read.parquet(f"{home}/split")
@@ -350,8 +384,8 @@ def train_cyber_classifier(spark: SparkSession, root: str, test_size: float = 0.
     model = clf.fit_classifier(train)
     clf.save_model(model, f"{home}/classifier")
     test = assigned.where(F.col(sp.TEST_COPIES) > 0).select(*_MODEL_COLUMNS, F.col(sp.TEST_COPIES).alias("weight"))
-    ev.classification_report(model.transform(test), weight="weight").write.parquet(f"{home}/report")
-    _trained_models[(spark.sparkContext.applicationId, root)] = home
+    predicted = clf.score(model, test).withColumn("prediction", (F.col("p_cyber") > 0.5).cast("double"))
+    ev.classification_report(predicted, weight="weight").write.parquet(f"{home}/report")
     return spark.read.parquet(f"{home}/report")
 
 
@@ -362,7 +396,8 @@ def label_features(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Every labelled row assigned to train or test, exact sizes per class, seeded."""
-    return sp.stratified_split(_labelled(spark, root), _MODEL_COLUMNS, "label", test_size, seed)
+    counted = _stored(sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS), "labelled_counts")
+    return sp.stratified_split(counted, _MODEL_COLUMNS, "label", test_size, seed)
 
 
 def feature_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -375,18 +410,17 @@ def scenario_unseen_levels(spark: SparkSession, root: str) -> DataFrame:
     return mf.scenario_unseen_levels(tables.risk_scenarios(spark, root), _labelled(spark, root))
 
 
-_all_rows_models: dict[tuple[str, str], str] = {}
-
-
 def _fit_all_rows(spark: SparkSession, root: str):
-    """The model fitted on every labelled row (counted), fitted once per session and table folder."""
-    counted = sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS).withColumnRenamed(sp.COPIES, "weight")
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _all_rows_models:
-        path = new_run_dir(spark, "all_rows_classifier")
-        clf.save_model(clf.fit_classifier(counted), path)
-        _all_rows_models[key] = path
-    return counted, clf.load_model(_all_rows_models[key])
+    """The counted labelled rows and the model fitted on all of them, fitted once for equal rows."""
+    kind = _model_kind(spark, root, "all_rows_classifier")
+    home = _saved_home(spark, kind, "weights")
+    if home is None:
+        home = new_run_dir(spark, kind)
+        sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS).withColumnRenamed(sp.COPIES, "weight").write.parquet(f"{home}/rows")
+        model = clf.fit_classifier(spark.read.parquet(f"{home}/rows"))
+        clf.save_model(model, f"{home}/classifier")
+        clf.coefficients(spark, model).write.parquet(f"{home}/weights")
+    return spark.read.parquet(f"{home}/rows"), clf.load_model(f"{home}/classifier")
 
 
 def classifier_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -419,6 +453,62 @@ def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _assigned_rows(spark: SparkSession, home: str) -> tuple[DataFrame, DataFrame]:
+    """Counted training and test rows of a saved classifier."""
+    assigned = spark.read.parquet(f"{home}/split")
+    train = assigned.select(*_MODEL_COLUMNS, (F.col(sp.COPIES) - F.col(sp.TEST_COPIES)).alias("weight"))
+    test = assigned.select(*_MODEL_COLUMNS, F.col(sp.TEST_COPIES).alias("weight"))
+    return train.where("weight > 0"), test.where("weight > 0")
+
+
+def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the classifier with one lacking incident type and with boosted trees on held-out rows; save the best."""
+    home, out = _model_home(spark, root), new_run_dir(spark, "compared_classifiers")
+    train, test = _assigned_rows(spark, home)
+    models = {"baseline": clf.load_model(f"{home}/classifier"),
+              "no_type": clf.fit_classifier(train, categorical=[c for c in CATEGORICAL_FEATURES if c != "incident_type"]),
+              "stronger": cmp.fit_trees(train)}
+    found = cmp.compare(models, test)
+    clf.save_model(models[found.where("selected").first()["model"]], f"{out}/classifier")
+    found.write.parquet(f"{out}/comparison")
+    return spark.read.parquet(f"{out}/comparison")
+
+
+def save_classifier(spark: SparkSession, root: str, path: str, loaded_before: str = "2023-01-01 00:00:00") -> bool:
+    """Fit on the labelled rows loaded before a time (UTC) and save the model at ``path``.
+
+    Nothing is saved, and the result is false, if one of the two labels has no rows.
+    """
+    rows = _labelled_by_load(spark, root).where(F.col("loaded_at") < _utc(loaded_before))
+    counted = _stored(sp.count_copies(rows, _MODEL_COLUMNS).withColumnRenamed(sp.COPIES, "weight"), "training_counts")
+    if counted.select("label").distinct().count() < len(LABELS):
+        return False
+    clf.fit_classifier(counted).save(path)
+    return True
+
+
+def check_saved_classifier(spark: SparkSession, root: str, path: str, loaded_from: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Quality per load quarter of the model saved at ``path``, on labelled rows loaded since a time (UTC)."""
+    rows = _labelled_by_load(spark, root).where(F.col("loaded_at") >= _utc(loaded_from))
+    return mon.quality_by_load_quarter(clf.load_model(path), rows)
+
+
+def monitor_saved_model(spark: SparkSession, root: str, cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Save a classifier of the incidents loaded before a time, and report its quality on later ones per load quarter."""
+    path = new_run_dir(spark, "monitored_classifier")
+    if not save_classifier(spark, root, path, cutoff):
+        return spark.createDataFrame([], mon.QUARTER_COLUMNS)
+    return check_saved_classifier(spark, root, path, cutoff)
+
+
+def _labelled_by_load(spark: SparkSession, root: str) -> DataFrame:
+    return mf.label_features(tables.incident_reports(spark, root), "loaded_at")
+
+
+def _utc(time: str) -> Column:
+    return F.lit(datetime.fromisoformat(time).replace(tzinfo=timezone.utc))
+
+
 def score_incident_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Cyber probability of incidents with a year whose category is missing or unrecognised."""
     model = clf.load_model(f"{_model_home(spark, root)}/classifier")
@@ -449,3 +539,9 @@ def dashboard_refresh(spark: SparkSession, root: str, years=None, sectors=None,
     """Recompute and write every panel for one selection (by default all values); returns the panel list."""
     out = new_run_dir(spark, "dashboard")
     return dash.refresh_dashboard(spark, _clean(spark, root), out, years, sectors, categories, top_n, drill_sector)
+
+
+def refresh_saved_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute and write every panel of all saved views, and return them as one table."""
+    return saved_dashboards.refresh_saved_dashboards(
+        spark, _clean(spark, root), tables.saved_views(spark, root), new_run_dir(spark, "saved_dashboards"))

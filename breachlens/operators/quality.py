@@ -110,24 +110,16 @@ FROM incident_reports WHERE bi_reference IS NOT NULL GROUP BY 1 HAVING count(*)
 def repeated_references(raw: DataFrame) -> DataFrame:
     """Profile of references carrying several rows: copies, distinct contents, files, load span.
 
-    Distinct contents are counted in two steps, first per (reference, content)
-    and then per reference, so a bulk reference holding a large share of the
-    table is spread over many tasks by its contents before it is counted.
+    One pass serves both distinct counts: Spark deduplicates contents and files per
+    reference before it counts them, so a bulk reference holding a large share of
+    the table is spread over many tasks by its contents.
     """
-    per_content = (raw.where(F.col("bi_reference").isNotNull())
-                   .groupBy("bi_reference", *CONTENT_COLUMNS[1:])
-                   .agg(F.count("*").alias("_n"), F.min("loaded_at").alias("_first"),
-                        F.max("loaded_at").alias("_last")))
-    content = (per_content.groupBy("bi_reference")
-               .agg(F.sum("_n").alias("row_count"), F.count("*").alias("distinct_rows"),
-                    F.min("_first").alias("first_loaded_at"), F.max("_last").alias("last_loaded_at"))
-               .where(F.col("row_count") > 1))
-    files = (raw.where(F.col("bi_reference").isNotNull()).select("bi_reference", "source_file").distinct()
-             .groupBy("bi_reference").agg(F.count("source_file").alias("files")))
-    return (content.join(files, "bi_reference", "left")
-            .select("bi_reference", F.col("row_count").cast("bigint"), "distinct_rows",
-                    F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-                    "first_loaded_at", "last_loaded_at"))
+    return (raw.where(F.col("bi_reference").isNotNull()).groupBy("bi_reference")
+            .agg(F.count("*").alias("row_count"),
+                 F.count_distinct(F.struct(*CONTENT_COLUMNS[1:])).alias("distinct_rows"),
+                 F.count_distinct("source_file").alias("files"),
+                 F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+            .where(F.col("row_count") > 1))
 
 
 LATE_ARRIVALS_SQL = """

@@ -136,14 +136,14 @@ def incidents_over_time(view: DataFrame, weight: str | None = None) -> DataFrame
 def densify(counts: DataFrame, row_key: str, col_key: str, value: str) -> DataFrame:
     """Every (row_key, col_key) pair of the observed values, with 0 for missing pairs.
 
-    The column keys are gathered once into a sorted array by a scalar subquery
-    (their number is bounded by the label domain); each row key then expands
-    against it with a map lookup, so no join pairs rows with rows.
+    Each row key holds its counts in a map. A window over all row keys gathers the
+    column keys (both are bounded by the label domains), and each row key expands
+    against them, so no join pairs rows with rows and the counts are made once.
     """
-    keys = counts.agg(F.sort_array(F.collect_set(col_key))).scalar()
     per_row = counts.groupBy(row_key).agg(
         F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_cells"))
-    return (per_row.select(row_key, F.explode(keys).alias(col_key), "_cells")
+    keys = F.array_distinct(F.flatten(F.collect_set(F.map_keys("_cells")).over(Window.partitionBy())))
+    return (per_row.withColumn("_keys", keys).select(row_key, F.explode("_keys").alias(col_key), "_cells")
             .select(row_key, col_key,
                     F.coalesce(F.try_element_at("_cells", F.col(col_key)), F.lit(0)).cast("bigint").alias(value)))
 
@@ -167,10 +167,9 @@ FROM c a LEFT JOIN c b ON a.sector = b.sector AND a.year = b.year + 1
 def sector_year_trend(view: DataFrame) -> DataFrame:
     """Yearly counts per sector with the change against the same sector's previous year."""
     counts = view.groupBy("sector", "year").agg(F.count("*").alias("incidents"))
-    prev = counts.select("sector", (F.col("year") + 1).alias("year"), F.col("incidents").alias("prev_incidents"))
-    joined = counts.join(prev, ["sector", "year"], "left")
-    prev_n = F.coalesce(F.col("prev_incidents"), F.lit(0)).cast("bigint")
-    return joined.select(
+    year_before = Window.partitionBy("sector").orderBy("year").rangeBetween(-1, -1)
+    prev_n = F.coalesce(F.col("prev_incidents"), F.lit(0))
+    return counts.withColumn("prev_incidents", F.sum("incidents").over(year_before)).select(
         "sector", "year", "incidents", prev_n.alias("prev_incidents"),
         F.try_divide((F.col("incidents") - prev_n).cast("double") * F.lit(100.0),
                      F.when(prev_n != 0, prev_n)).alias("change_pct"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions import is_high_impact
 from breachlens.operators.incidents import DEFAULT_VIEW_SQL
-from breachlens.operators.reports import FACET_COLUMNS, _band_rows, pct
+from breachlens.operators.reports import FACET_COLUMNS, _band_rows, pct, tally
 from breachlens.schema import BANDS, CYBER
 
 _DIMS = (("year", "int", "years"), ("sector", "string", "sectors"),
@@ -105,12 +105,12 @@ FROM saved_views s LEFT JOIN agg ON s.view_id = agg.view_id
 """
 
 
-def saved_view_kpis(clean: DataFrame, view_rows: DataFrame, views: DataFrame) -> DataFrame:
+def saved_view_kpis(clean: DataFrame, view_rows: DataFrame, views: DataFrame, weight: str | None = None) -> DataFrame:
     """Headline indicators of every saved view; the year range follows the view's year list."""
     measures = {
-        "n": F.count("*"),
-        "cyber": F.count_if(F.col("incident_category") == CYBER),
-        "high": F.count_if(is_high_impact("band_rank")),
+        "n": tally(None, weight),
+        "cyber": tally(F.col("incident_category") == CYBER, weight),
+        "high": tally(is_high_impact("band_rank"), weight),
     }
     cells = selection_cells(view_rows, (), measures)
     per_view = (select_cells(views, cells).groupBy("view_id")
@@ -136,9 +136,9 @@ SELECT view_id, period, incident_category, count(*) AS incidents FROM sel GROUP
 """
 
 
-def saved_view_over_time(view_rows: DataFrame, views: DataFrame) -> DataFrame:
+def saved_view_over_time(view_rows: DataFrame, views: DataFrame, weight: str | None = None) -> DataFrame:
     """Quarterly counts by category for every saved view."""
-    cells = selection_cells(view_rows, ("period", "incident_category"), {"incidents": F.count("*")})
+    cells = selection_cells(view_rows, ("period", "incident_category"), {"incidents": tally(None, weight)})
     return (select_cells(views, cells).groupBy("view_id", "period", "incident_category")
             .agg(F.sum("incidents").cast("bigint").alias("incidents")))
 
@@ -159,10 +159,11 @@ FROM t
 """
 
 
-def saved_view_top_type_share(view_rows: DataFrame, views: DataFrame, default_n: int = 5) -> DataFrame:
+def saved_view_top_type_share(view_rows: DataFrame, views: DataFrame, default_n: int = 5,
+                              weight: str | None = None) -> DataFrame:
     """Per view, the period shares of its own top types (the view's top_n, default 5)."""
     typed = view_rows.where(F.col("incident_type").isNotNull())
-    cells = selection_cells(typed, ("period", "incident_type"), {"incidents": F.count("*")})
+    cells = selection_cells(typed, ("period", "incident_type"), {"incidents": tally(None, weight)})
     counts = (select_cells(views.withColumn("_n", F.coalesce("top_n", F.lit(default_n))), cells, ("_n",))
               .groupBy("view_id", "_n", "period", "incident_type")
               .agg(F.sum("incidents").cast("bigint").alias("incidents")))
@@ -186,10 +187,10 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 
-def saved_view_drilldown(view_rows: DataFrame, views: DataFrame, k: int = 10) -> DataFrame:
+def saved_view_drilldown(view_rows: DataFrame, views: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """Per view, the k most frequent incident types within its drill-down sector."""
     typed = view_rows.where(F.col("incident_type").isNotNull())
-    cells = selection_cells(typed, ("incident_type",), {"incidents": F.count("*")})
+    cells = selection_cells(typed, ("incident_type",), {"incidents": tally(None, weight)})
     counts = (select_cells(with_drill_sector(views), cells).groupBy("view_id", "incident_type")
               .agg(F.sum("incidents").cast("bigint").alias("incidents")))
     rank = F.row_number().over(Window.partitionBy("view_id").orderBy(F.desc("incidents"), F.asc("incident_type")))
@@ -209,9 +210,9 @@ FROM vc CROSS JOIN b LEFT JOIN n
 """
 
 
-def saved_view_impact(view_rows: DataFrame, views: DataFrame) -> DataFrame:
+def saved_view_impact(view_rows: DataFrame, views: DataFrame, weight: str | None = None) -> DataFrame:
     """Per view, band by category counts with every band for each of its categories."""
-    measures = {f"_band{r}": F.count_if(F.col("band_rank") == r) for r in range(1, len(BANDS) + 1)}
+    measures = {f"_band{r}": tally(F.col("band_rank") == r, weight) for r in range(1, len(BANDS) + 1)}
     cells = selection_cells(view_rows, ("incident_category",), measures)
     per_cat = (select_cells(views, cells).groupBy("view_id", "incident_category")
                .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
@@ -219,6 +220,13 @@ def saved_view_impact(view_rows: DataFrame, views: DataFrame) -> DataFrame:
             .select("view_id", "subjects_band", "band_rank", "incident_category", "incidents"))
 
 
+def saved_view_sector_categories(view_rows: DataFrame, views: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per view, counts of every observed sector and category pair."""
+    cells = selection_cells(view_rows, ("sector", "incident_category"), {"incidents": tally(None, weight)})
+    return (select_cells(views, cells).groupBy("view_id", "sector", "incident_category")
+            .agg(F.sum("incidents").cast("bigint").alias("incidents")))
+
+
 SAVED_VIEW_FACET_VALUES_SQL = f"""
 WITH {_SELECTED_SQL},
 f AS (SELECT view_id, 'year' AS facet, CAST(year AS VARCHAR) AS value, year AS num FROM sel

@@ -35,13 +35,13 @@ def _multiset(df):
 
 def test_split_sizes_exact_and_partition_free(spark, mid_root):
     rows = jobs.label_features(spark, mid_root)
-    out = sp.stratified_split(rows, COLS)
+    out = sp.stratified_split(sp.count_copies(rows, COLS), COLS)
     sizes = {(r.label, r.split): r["count"] for r in out.groupBy("label", "split").count().collect()}
     for label in (0.0, 1.0):
         n = sizes.get((label, "test"), 0) + sizes.get((label, "train"), 0)
         assert sizes[(label, "test")] == math.floor(0.2 * n + 0.5)
     assert _multiset(out.drop("split")) == _multiset(rows)
-    shuffled = sp.stratified_split(rows.repartition(13), COLS)
+    shuffled = sp.stratified_split(sp.count_copies(rows.repartition(13), COLS), COLS)
     assert _multiset(out) == _multiset(shuffled)
 
 
@@ -49,7 +49,7 @@ def test_split_with_large_group_of_copies(spark):
     # Made-up rows for the test: one content repeated 9000 times (more than a chunk) and 11 others.
     rows = [("A", 1.0)] * 9000 + [(f"B{i}", float(i % 2)) for i in range(11)]
     df = spark.createDataFrame(rows, "x string, label double")
-    out = sp.stratified_split(df, ["x", "label"])
+    out = sp.stratified_split(sp.count_copies(df, ["x", "label"]), ["x", "label"])
     c = {(r.label, r.split): r["count"] for r in out.groupBy("label", "split").count().collect()}
     assert c[(1.0, "test")] == math.floor(0.2 * 9005 + 0.5)
     assert c[(0.0, "test")] + c.get((0.0, "train"), 0) == 6

@@ -20,8 +20,8 @@ def _same(a, b):
 def test_refresh_panels_equal_reports(spark, mid_root):
     clean = jobs._clean(spark, mid_root)
     view = inc.default_view(clean)
-    cells = dash.selection_cells(clean)
-    p = dash.panels(cells, clean)
+    p = dash.panels(dash.counted_cells(clean))
+    _same(p["top_incident_types"], rep.top_incident_types(view))
     _same(p["kpis"], rep.headline_kpis(clean))
     _same(p["incidents_over_time"], rep.incidents_over_time(view))
     _same(p["category_counts"], rep.category_counts(view))
@@ -43,7 +43,7 @@ def test_refresh_writes_every_panel(spark, small_root):
 
 def test_empty_selection(spark, small_root):
     clean = jobs._clean(spark, small_root)
-    p = dash.panels(dash.selection_cells(clean, sectors=[]), clean)
+    p = dash.panels(dash.counted_cells(clean), sectors=[])
     k = p["kpis"].first()
     assert (k.total_incidents, k.pct_cyber, k.pct_high_impact) == (0, 0.0, 0.0)
     assert k.year_min is not None

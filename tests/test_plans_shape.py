@@ -30,9 +30,9 @@ def test_default_view_filters_are_pushed_down(spark, small_root):
     assert "PushedFilters: [IsNotNull(year), IsNotNull(sector), IsNotNull(incident_category)" in plan
 
 
-def test_top_type_trend_scans_once(spark, small_root):
-    plan = _plan(jobs.top_type_trend(spark, small_root))
-    assert plan.count("FileScan parquet") == 1
+@pytest.mark.parametrize("name", ["top_type_trend", "sector_year_trend", "repeated_references", "incidents_over_time_dense"])
+def test_report_reads_its_table_once(spark, small_root, name):
+    assert _plan(getattr(jobs, name)(spark, small_root)).count("FileScan parquet") == 1
 
 
 def test_projection_is_pruned(spark, small_root):
