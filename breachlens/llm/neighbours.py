@@ -1,7 +1,7 @@
 """Nearest neighbours by Euclidean distance, scanning as few dimensions as the distance needs.
 
-Vectors are dealt into lists by their nearest centre, and a query searches the lists with the nearest centres. Within a list,
-vectors are rotated at random, so that a distance over the first dimensions tells the whole distance within known bounds.
+Vectors are dealt into lists by their nearest centre. The lists nearest to a query give a distance within which its neighbours
+must be; then every list that reaches into that distance is searched, however many those are. Within a list, vectors are rotated at random, so that a distance over the first dimensions tells the whole distance within known bounds.
 Candidates are scanned in blocks of columns; after each block, a test drops those whose distance so far is too large to end
 among the nearest. Distances of the remaining ones are computed from the original vectors.
 """
@@ -22,7 +22,6 @@ from breachlens.sources.tables import read_table
 SAMPLE = 20_000
 LIST_ROWS = 500
 MOST_LISTS = 1_000
-PROBES = 24
 LEAST_CANDIDATES = 1_000
 BLOCK_ROWS = 4_000
 COLUMNS = 16
@@ -62,17 +61,18 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1) if len(flat) else np.zeros((0, 1))
 
 
-def nearest_rows(query: np.ndarray, rows: np.ndarray, count: int, columns: int = COLUMNS, confidence: float = CONFIDENCE) -> np.ndarray:
-    """Places of the rotated rows that may be among the ``count`` nearest to a rotated query."""
+def nearest_rows(query: np.ndarray, rows: np.ndarray, count: int, columns: int = COLUMNS, confidence: float = CONFIDENCE,
+                 limit: float = np.inf) -> np.ndarray:
+    """Places of the rotated rows that may be among the ``count`` nearest to a rotated query, within a squared distance."""
     size = len(query)
-    left, sums, limit = np.arange(len(rows)), np.zeros(len(rows)), np.inf
+    left, sums = np.arange(len(rows)), np.zeros(len(rows))
     for begin in range(0, size, columns):
         end = min(begin + columns, size)
         gaps = rows[left, begin:end] - query[begin:end]
         sums = sums + np.einsum("ij,ij->i", gaps, gaps)
         if begin == 0 and len(rows) > count:
             first = np.argpartition(sums, count - 1)[:count]
-            limit = ((rows[first] - query) ** 2).sum(axis=1).max()
+            limit = min(limit, ((rows[first] - query) ** 2).sum(axis=1).max())
         share = 1.0 if end == size else end / size * (1 + confidence / np.sqrt(end)) ** 2
         good = sums <= limit * share * (1 + 1e-5) + 1e-12
         left, sums = left[good], sums[good]
@@ -87,8 +87,7 @@ def usable(vector: Column, size: int) -> Column:
     return vector.isNotNull() & (F.size(vector) == size) & finite & F.exists(vector, lambda x: x != 0)
 
 
-def search(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", count: int = 10,
-           probes: int = PROBES) -> DataFrame:
+def search(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", count: int = 10) -> DataFrame:
     """The nearest other rows of every row for which ``queries`` holds: query_id, rank, vec_id, score.
 
     ``score`` is the distance; ties go to the smaller key. Vectors of another size than most, zero vectors and those with
@@ -109,28 +108,33 @@ def search(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str
         for batch in batches:
             if batch.num_rows:
                 gaps = _distances(_matrix(batch.column("v")), shared.value.centres)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gaps.argmin(axis=1), pa.int32())], ["id", "v", "asks", "list"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gaps.argmin(axis=1), pa.int32()), pa.array(np.sqrt(gaps.min(axis=1)))],
+                                                 ["id", "v", "asks", "list", "away"])
 
-    dealt = stored(held.mapInArrow(assign, "id long, v array<double>, asks boolean, list int"), "vector-lists")
-    sizes = np.zeros(lists, np.int64)
-    for row in dealt.groupBy("list").count().collect():
-        sizes[row["list"]] = row["count"]
+    dealt = stored(held.mapInArrow(assign, "id long, v array<double>, asks boolean, list int, away double"), "vector-lists")
+    sizes, reach = np.zeros(lists, np.int64), np.zeros(lists)
+    for row in dealt.groupBy("list").agg(F.count("*").alias("size"), F.max("away").alias("reach")).collect():
+        sizes[row["list"]], reach[row["list"]] = row["size"], row["reach"]
     blocks = np.maximum(-(-sizes // BLOCK_ROWS), 1)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                order = _distances(_matrix(batch.column("v")), shared.value.centres).argsort(axis=1, kind="stable")
+                away, within = _distances(_matrix(batch.column("v")), shared.value.centres), batch.column("within").to_numpy()
+                order = away.argsort(axis=1, kind="stable")
                 before = np.cumsum(sizes[order], axis=1) - sizes[order]
-                near = (np.arange(order.shape[1]) < probes) | (before < LEAST_CANDIDATES)
+                far, own = np.sqrt(np.take_along_axis(away, order, axis=1)), reach[order]
+                # No vector of a list is nearer than its centre less its reach. The last term is for rounding.
+                reached = far - own <= within[:, None] + 1e-6 * (far + own)
+                near = (sizes[order] > 0) & np.where(np.isnan(within)[:, None], before < LEAST_CANDIDATES, reached)
                 row, lists_ = np.nonzero(near)[0], order[near]
                 times = blocks[lists_]
                 block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 row = np.repeat(row, times)
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), batch.column("v").take(pa.array(row)),
-                                                  pa.array(np.repeat(lists_, times), pa.int32()), pa.array(block, pa.int32())], ["id", "v", "list", "block"])
+                yield pa.RecordBatch.from_arrays([*[batch.column(c).take(pa.array(row)) for c in ("id", "v", "within")],
+                                                  pa.array(np.repeat(lists_, times), pa.int32()), pa.array(block, pa.int32())],
+                                                 ["id", "v", "within", "list", "block"])
 
-    asked = dealt.where("asks").select("id", "v").mapInArrow(probe, "id long, v array<double>, list int, block int")
     in_list = F.get(F.lit([int(b) for b in blocks]), F.col("list"))
     rows = dealt.select("id", "v", "list", F.pmod(F.xxhash64("id"), in_list).cast("int").alias("block"))
 
@@ -139,8 +143,9 @@ def search(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str
         if left.num_rows and right.num_rows:
             questions, own, ids = _matrix(left["v"]), _matrix(right["v"]), right["id"].to_numpy()
             turned = own @ shared.value.rotation
-            for query, original, turned_query in zip(left["id"].to_numpy(), questions, questions @ shared.value.rotation):
-                near = nearest_rows(turned_query, turned, count + 1)
+            limits = np.nan_to_num(left["within"].to_numpy(), nan=np.inf, posinf=np.inf) ** 2
+            for query, original, turned_query, limit in zip(left["id"].to_numpy(), questions, questions @ shared.value.rotation, limits):
+                near = nearest_rows(turned_query, turned, count + 1, limit=limit)
                 near = near[ids[near] != query]
                 exact = np.sqrt(((own[near] - original) ** 2).sum(axis=1))
                 best = np.lexsort((ids[near], exact))[:count]
@@ -148,7 +153,15 @@ def search(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0)] * 3
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
 
-    near = asked.groupBy("list", "block").cogroup(rows.groupBy("list", "block")).applyInArrow(scan, "query_id long, vec_id long, score double")
+    def nearest(asked: DataFrame) -> DataFrame:
+        """Neighbours in all lists within reach; where ``within`` is not a number, in the nearest lists."""
+        copies = asked.select("id", "v", "within").mapInArrow(probe, "id long, v array<double>, within double, list int, block int")
+        return copies.groupBy("list", "block").cogroup(rows.groupBy("list", "block")).applyInArrow(scan, "query_id long, vec_id long, score double")
+
+    asked = dealt.where("asks").select("id", "v")
+    first = nearest(asked.withColumn("within", F.lit(float("nan")))).groupBy(F.col("query_id").alias("id")).agg(
+        F.get(F.sort_array(F.collect_list("score")), F.lit(count - 1)).alias("within"))
+    near = nearest(asked.join(first, "id", "left").withColumn("within", F.coalesce("within", F.lit(float("inf")))))
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (near.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
