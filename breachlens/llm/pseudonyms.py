@@ -125,7 +125,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     between, found = F.split(docs[text], PERSONAL, -1), F.regexp_extract_all(docs[text], pattern, F.lit(0))
     joined = F.array_join(F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)),
                                      lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn(text, F.when(docs[text].rlike("[0-9@]") & docs[text].rlike(PERSONAL), joined).otherwise(docs[text]))
+    return docs.withColumn(text, F.when(docs[text].rlike(PERSONAL), joined).otherwise(docs[text]))
 
 
 def pseudonymous_documents(spark: SparkSession, tables: str, key: str = "breachlens") -> DataFrame:
