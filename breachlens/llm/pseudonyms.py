@@ -21,14 +21,18 @@ PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}|\(?[0-9]{3
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-DAY_FIRST = r"[0-9]{2}[/.][0-9]{2}[/.][0-9]{4}"
+YEAR_LAST = r"[0-9]{2}[/.][0-9]{2}[/.][0-9]{4}"
 ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 SECRET = SECRET_NAME + r"[^\s\"']{8,}"
 CARD = CARD.replace(r"\g", "[ -]").replace("([ -])", "[ -]")
-PERSONAL = (r"(?<![A-Za-z0-9])(?:" + "|".join([SECRET, EMAIL, ACCESS_KEY, ISO_DATE, DAY_FIRST, SOCIAL, CARD, PHONE, ADDRESS])
+PERSONAL = (r"(?<![A-Za-z0-9])(?:" + "|".join([SECRET, EMAIL, ACCESS_KEY, ISO_DATE, YEAR_LAST, SOCIAL, CARD, PHONE, ADDRESS])
             + r")(?![A-Za-z0-9])")
-FIRST_DAY = "1930-01-01"
+# Dates are permuted within 400 years, so that most stay near the present: 1800 to 2199, 2200 to 2599 and so on, the last
+# with the years up to 0199. All such spans have as many days, the product of the two parts.
+YEAR_0, DAYS_TO_1800 = "0000-01-01", 657_437
+SPAN_PARTS, SPANS = (189, 773), 25
+MOST_REPEATS = 64
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -60,12 +64,35 @@ def permuted_text(value: Column, key: str) -> Column:
 
 def permuted_number(value: Column, bits: int, key: str) -> Column:
     """A whole number under 2 to the power of ``bits`` (even), permuted within that range."""
-    half = 1 << (bits // 2)
-    halves = F.struct(F.floor(value / half).cast("long").alias("a"), (value % half).cast("long").alias("b"))
+    return permuted_product(value, 1 << (bits // 2), 1 << (bits // 2), key)
+
+
+def permuted_product(value: Column, high: int, low: int, key: str) -> Column:
+    """A whole number under ``high`` times ``low``, permuted within that range."""
+    halves = F.struct(F.floor(value / low).cast("long").alias("a"), (value % low).cast("long").alias("b"))
+    size = lambda turn: F.when(turn % 2 == 1, high).otherwise(low)
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)), halves,
-        lambda s, turn: F.struct(s["b"].alias("a"), ((s["a"] + F.conv(F.substr(_keyed(key, turn, s["b"]), F.lit(1), F.lit(8)), 16, 10).cast("long")) % half).alias("b")),
-        lambda s: s["a"] * half + s["b"])
+        lambda s, turn: F.struct(s["b"].alias("a"), ((s["a"] + F.conv(F.substr(_keyed(key, turn, s["b"]), F.lit(1), F.lit(8)), 16, 10).cast("long")) % size(turn)).alias("b")),
+        lambda s: s["a"] * low + s["b"])
+
+
+def permuted_date(date: Column, key: str) -> Column:
+    """A date of the years 0000 to 9999, permuted within its span of 400 years."""
+    span = SPAN_PARTS[0] * SPAN_PARTS[1]
+    first = F.lit(YEAR_0).cast("date")
+    day = F.pmod(F.datediff(date, first) - DAYS_TO_1800, F.lit(SPANS * span))
+    moved = day - day % span + permuted_product(day % span, *SPAN_PARTS, key)
+    return F.date_add(first, F.pmod(moved + DAYS_TO_1800, F.lit(SPANS * span)).cast("int"))
+
+
+def permuted_late_date(date: Column, key: str) -> Column:
+    """A date after the 12th of its month, permuted among such dates: permuted again until it is one.
+
+    Written month first, only these cannot be read day first, so their pseudonyms never meet those of other dates.
+    """
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_REPEATS)), permuted_date(date, key),
+                       lambda d, _: F.when(F.day(d) <= 12, permuted_date(d, key)).otherwise(d))
 
 
 def _check_sum(digits: Column) -> Column:
@@ -97,18 +124,22 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(permuted_text(F.substr(value, F.lit(1), F.length(value) - F.length(last)), key), last)
     access = F.concat(F.substr(value, F.lit(1), F.lit(4)), permuted_text(F.substr(value, F.lit(5), F.lit(16)), key))
 
-    def date(iso: Column, shown: str, plain: Column) -> Column:
-        day = F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, 16, key).cast("int"))
-        return F.when(day.between(0, (1 << 16) - 1), F.date_format(moved, shown)).otherwise(plain)
+    part = lambda text, at, size: F.substr(text, F.lit(at), F.lit(size))
+    read = lambda day, month: F.concat_ws("-", part(value, 7, 4), month, day).try_cast("date")
+
+    def shown(date: Column, order: str) -> Column:
+        """The date with the separators of the value."""
+        written = F.date_format(date, order)
+        return F.concat(part(written, 1, 2), part(value, 3, 1), part(written, 3, 2), part(value, 6, 1), part(written, 5, 4))
 
-    year_first = F.concat_ws("-", F.substr(value, F.lit(7), F.lit(4)), F.substr(value, F.lit(4), F.lit(2)), F.substr(value, F.lit(1), F.lit(2)))
-    day_first = F.when(F.contains(value, F.lit("/")), date(year_first, "dd/MM/yyyy", value)).otherwise(date(year_first, "dd.MM.yyyy", value))
+    year_first = F.coalesce(F.date_format(permuted_date(value.try_cast("date"), key), "yyyy-MM-dd"), value)
+    day_first = shown(permuted_date(read(part(value, 1, 2), part(value, 4, 2)), key), "ddMMyyyy")
+    month_first = shown(permuted_late_date(read(part(value, 4, 2), part(value, 1, 2)), key), "MMddyyyy")
     return (F.when(value.rlike("^" + SECRET), secret)
             .when(value.rlike(_whole(EMAIL)), email)
             .when(value.rlike(_whole(ACCESS_KEY)), access)
-            .when(value.rlike(_whole(ISO_DATE)), date(value, "yyyy-MM-dd", value))
-            .when(value.rlike(_whole(DAY_FIRST)), day_first)
+            .when(value.rlike(_whole(ISO_DATE)), year_first)
+            .when(value.rlike(_whole(YEAR_LAST)), F.coalesce(day_first, month_first, value))
             .when(value.rlike(_whole(SOCIAL)), F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"), permuted_text(value, key)).otherwise(value))
             .when(value.rlike(_whole(CARD)), F.when(_check_sum(digits) % 10 == 0, card).otherwise(value))
             .when(value.rlike(_whole(ADDRESS)), F.when(F.forall(octets, lambda x: x < 256), address).otherwise(value))
