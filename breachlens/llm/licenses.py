@@ -45,6 +45,12 @@ TEMPLATES = (
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Template("cc-by-nc", "licensed under cc by nc", "cc by nc"),
     Template("cc-by-sa", "licensed under cc by sa", "cc by sa"),
+    # The name alone is enough, as in headings.
+    Template("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
+    Template("gpl-2.0", "gnu general public license version 2", "gnu general public license version 2"),
+    Template("apache-2.0", "apache license version 2 0", "apache license version 2 0"),
+    Template("cc-by-nc", "cc by nc", "cc by nc"),
+    Template("cc-by-sa", "cc by sa", "cc by sa"),
     Template("mpl", "mozilla public license", "mozilla public license"),
     Template("epl", "eclipse public license", "eclipse public license"),
     Template("bsl", "boost software license", "boost software license"),
