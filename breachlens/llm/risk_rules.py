@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
-Each rule measures a share or a length that grows with bad text. Labelled documents decide the cutoffs: in every
-stratum, a cutoff is usable if the exact binomial bound shows that it rejects less than the allowed share of good
-documents, after correction for all tests made. The strictest usable cutoff is taken; a stratum with too few labels
-gets none. Only DataFrame functions are used.
+Each rule measures a share or a length that grows with bad text. Labelled documents decide the cutoffs. In every
+stratum, one half of them gives each rule a strict cutoff; the other half tests all rules together, from far wider cutoffs
+down to these. Cutoffs are usable if the exact binomial bound shows that together they reject less than the allowed
+share of good documents. Each step rejects all that the wider ones do, so only the number of strata needs a correction.
+The strictest usable cutoffs are taken; a stratum with too few labels gets none. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -96,24 +97,28 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def certified_cutoffs(good: DataFrame, false_rejection: float = FALSE_REJECTION, doubt: float = DOUBT) -> DataFrame:
     """Cutoffs of each stratum: stratum, and one column per rule (null: no cutoff is certified).
 
-    ``good`` has stratum and a value column per rule, for documents known to be good. With probability 1 - ``doubt``,
+    ``good`` has stratum, a value column per rule, and ``sets``, for documents known to be good. ``sets`` deals them into
+    halves regardless of their values: where it holds, they set the strict cutoffs, the others test. With probability 1 - ``doubt``,
     all rules of all strata together reject at most ``false_rejection`` of the good documents of every stratum.
     """
     each = false_rejection / len(RULES)
-    strata = F.count("*").over(Window.partitionBy())
-    level = lambda rule: F.least(F.ceil(F.col(rule) / (RULES[rule] / STEPS)), F.lit(STEPS + 1)).cast("int")
-    counts = (good.select("stratum", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), level(r).alias("level")) for r in RULES])).alias("x"))
-              .groupBy("stratum", "x.rule", "x.level").agg(F.count("*").alias("n")))
-    cells = (counts.groupBy("stratum", "rule").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("by_level"))
-             .withColumn("tests", strata * STEPS)
-             .select("stratum", "rule", "n", "by_level", "tests", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("step")))
-    over = F.aggregate(F.map_entries(F.map_filter("by_level", lambda at, n: at > F.col("step"))), F.lit(0).cast("long"), lambda total, x: total + x["value"])
-    usable = cells.withColumn("over", over).where(binomial_tail(F.col("over"), F.col("n"), each) * F.col("tests") <= doubt)
-    highest = F.lit(None).cast("double")
-    for rule, most in RULES.items():
-        highest = F.when(F.col("rule") == rule, F.col("step") * (most / STEPS)).otherwise(highest)
-    return usable.withColumn("cutoff", highest).groupBy("stratum").agg(
-        *[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"{r}_cutoff") for r in RULES])
+    levels = good.select("stratum", "sets", *[F.least(F.ceil(F.col(r) / (most / STEPS)), F.lit(STEPS + 1)).cast("int").alias(r)
+                                              for r, most in RULES.items()])
+    strict = levels.where("sets").groupBy(F.col("stratum").alias("own")).agg(
+        *[F.percentile_approx(r, 1 - each).alias(f"{r}_strict") for r in RULES])
+    tested = levels.where(~F.col("sets")).join(F.broadcast(strict), F.col("stratum").eqNullSafe(F.col("own")))
+    # A document is rejected by all cutoffs that are fewer steps wider than the strict ones than this.
+    excess = F.greatest(F.lit(0), *[F.col(r) - F.col(f"{r}_strict") for r in RULES])
+    counts = tested.groupBy("stratum", *strict.columns[1:], excess.alias("excess")).agg(F.count("*").alias("n"))
+    cells = (counts.groupBy("stratum", *strict.columns[1:])
+             .agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("excess", "n"))).alias("by_excess"))
+             .withColumn("strata", F.count("*").over(Window.partitionBy()))
+             .withColumn("wider", F.explode(F.sequence(F.lit(0), F.lit(STEPS)))))
+    over = F.aggregate(F.map_entries(F.map_filter("by_excess", lambda at, n: at > F.col("wider"))), F.lit(0).cast("long"), lambda total, x: total + x["value"])
+    usable = cells.withColumn("over", over).where(binomial_tail(F.col("over"), F.col("n"), false_rejection) * F.col("strata") <= doubt)
+    step = lambda rule: F.min(F.col(f"{rule}_strict") + F.col("wider"))
+    return usable.groupBy("stratum").agg(
+        *[F.when(step(r) <= STEPS, step(r) * (most / STEPS)).alias(f"{r}_cutoff") for r, most in RULES.items()])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -135,6 +140,6 @@ def quality_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "lang", "text")
     measured = stored(measures(docs).select("row.*", "*").drop("row").withColumnRenamed("lang", "stratum"), "quality-measures")
     labels = read_table(spark, tables, "labels").where("quality = 1").select("doc_id").distinct()
-    good = measured.join(labels, "doc_id").select("stratum", *[v.alias(r) for r, v in rule_values().items()])
+    good = measured.join(labels, "doc_id").select("stratum", (F.xxhash64("doc_id") % 2 == 0).alias("sets"), *[v.alias(r) for r, v in rule_values().items()])
     return judge(measured, certified_cutoffs(good)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
