@@ -11,14 +11,17 @@ pairs by the bytes of both vocabularies, however large the corpus is.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from breachlens.llm.byte_pairs import byte_pairs, read_ranks
 from breachlens.llm.common import stored
@@ -27,8 +30,8 @@ from breachlens.sources.tables import read_table
 
 PIECES = "piece_bpe_32k.model"
 BLOCK_CHARACTERS = 500_000
-WINDOWS_KEPT = 1 << 18
-LONGEST_KEPT = 32
+WINDOWS_KEPT = 1 << 17
+LONGEST_KEPT = 100
 GROUPS = "left array<int>, right array<int>, left_sizes array<int>, right_sizes array<int>, groups string"
 
 
@@ -38,44 +41,96 @@ class Aligner:
     def __init__(self, ranks: bytes, model: bytes):
         self.left = byte_pairs(ranks)
         self.right = sentencepiece.SentencePieceProcessor(model_proto=model)
-        right_bytes = []
+        self.right_bytes = []
         for i in range(self.right.get_piece_size()):
             piece = self.right.id_to_piece(i)
-            right_bytes.append(bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode())
-        self.right_bytes = right_bytes
-        self.lengths = [np.array([len(t) for t in tokens]) for tokens in (self.left.tokens, right_bytes)]
-        self.marked = [np.array([t.startswith(b" ") for t in tokens]) for tokens in (self.left.tokens, right_bytes)]
-        self.known = lru_cache(maxsize=WINDOWS_KEPT)(self.window)
-
-    def window(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[str, bytes, bytes]:
-        """Groups of one window: written out, and the numbers of left and right tokens of each."""
-        ends = [np.cumsum(lengths[list(ids)]) for lengths, ids in zip(self.lengths, (left, right))]
-        _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        sizes = [np.diff(at, prepend=-1).astype(np.int32) for at in last]
-        written, i, k = [], 0, 0
-        for n, m in zip(*(s.tolist() for s in sizes)):
-            written.append(",".join(map(str, left[i:i + n])) + "|" + ",".join(map(str, right[k:k + m])))
-            i, k = i + n, k + m
-        return ";".join(written), sizes[0].tobytes(), sizes[1].tobytes()
-
-    def align(self, text: str, right: list[int]) -> tuple | None:
-        """Token ids and groups of a text, given its pieces; None if they don't stand for the text and a space before it."""
-        whole = " " + text
-        if b"".join(map(self.right_bytes.__getitem__, right)) != whole.encode():
-            return None
-        left = self.left.encode(whole)
-        ids = np.array(left, np.int32), np.array(right, np.int32)
-        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids)]
-        before_space = [e[:-1][marked[i[1:]]] for e, marked, i in zip(ends, self.marked, ids)]
-        shared = np.intersect1d(*before_space, assume_unique=True)
-        cuts = [(np.searchsorted(e, shared) + 1).tolist() for e in ends]
-        found, i, k = [], 0, 0
-        for j, m in zip([*cuts[0], len(left)], [*cuts[1], len(right)]):
-            align = self.known if j - i + m - k <= LONGEST_KEPT else self.window
-            found.append(align(tuple(left[i:j]), tuple(right[k:m])))
-            i, k = j, m
-        written, *sizes = zip(*found)
-        return *ids, *(np.frombuffer(b"".join(s), np.int32) for s in sizes), ";".join(written)
+            self.right_bytes.append(bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode())
+        tokens = self.left.tokens, self.right_bytes
+        self.lengths = [np.array([len(t) for t in side]) for side in tokens]
+        self.length_of = [lengths.tolist().__getitem__ for lengths in self.lengths]
+        self.marked = [np.array([t.startswith(b" ") for t in side]) for side in tokens]
+        self.digits = np.array([b"%d" % i for i in range(max(map(len, tokens)))])[:, None].view(np.uint8)
+        self.known: dict[bytes, tuple] = {}
+
+    def window(self, left: list[int], right: list[int]) -> tuple[bytes, bytes]:
+        """Numbers of left and right tokens of each group of one window, as packed 32-bit numbers."""
+        after = dict(zip(accumulate(map(self.length_of[1], right)), range(1, len(right) + 1)))
+        sizes, i, k = (array("i"), array("i")), 0, 0
+        for j, end in enumerate(accumulate(map(self.length_of[0], left)), 1):
+            if end in after:
+                m = after[end]
+                sizes[0].append(j - i)
+                sizes[1].append(m - k)
+                i, k = j, m
+        return sizes[0].tobytes(), sizes[1].tobytes()
+
+    def group_sizes(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> list[np.ndarray]:
+        """Numbers of left and right tokens of all groups, given the token places that windows start at and the end.
+
+        A window with a single token on one side is one group. The others are looked up by their ids.
+        """
+        spans = [np.diff(cut) for cut in cuts]
+        mixed = np.flatnonzero((spans[0] > 1) & (spans[1] > 1))
+        found, packed, known = [], [i.tobytes() for i in ids], self.known
+        for i, j, k, m in zip(*(cut[mixed + late].tolist() for cut in cuts for late in (0, 1))):
+            key = packed[0][4 * i:4 * j] + b"|" + packed[1][4 * k:4 * m]
+            entry = known.get(key)
+            if entry is None:
+                entry = self.window(ids[0][i:j].tolist(), ids[1][k:m].tolist())
+                if len(key) <= LONGEST_KEPT:
+                    if len(known) >= WINDOWS_KEPT:
+                        known.clear()
+                    known[key] = entry
+            found.append(entry)
+        groups = np.ones(len(spans[0]), np.int64)
+        own = list(zip(*found)) or [(), ()]
+        groups[mixed] = np.fromiter(map(len, own[0]), np.int64) // 4
+        looked_up, sizes = np.repeat(np.isin(np.arange(len(groups)), mixed, assume_unique=True), groups), []
+        for span, some in zip(spans, own):
+            size = np.repeat(span, groups)
+            size[looked_up] = np.frombuffer(b"".join(some), np.int32)
+            sizes.append(size.astype(np.int32))
+        return sizes
+
+    def written(self, ids: list[np.ndarray], sizes: list[np.ndarray], stops: list[np.ndarray]) -> pa.StringArray:
+        """The groups of each text as ``1,2|3;4|5,6``. ``stops`` are the ends of the texts in the tokens of both sides."""
+        ends = [np.cumsum(s) for s in sizes]
+        group = [np.repeat(np.arange(len(s)), s) for s in sizes]
+        # The left tokens of a group follow the right ones of all groups before, and its right ones follow its left ones.
+        places = np.arange(len(ids[0])) + (ends[1] - sizes[1])[group[0]], np.arange(len(ids[1])) + ends[0][group[1]]
+        shown = np.zeros((len(ids[0]) + len(ids[1]), self.digits.shape[1] + 1), np.uint8)
+        for place, own in zip(places, ids):
+            shown[place, :-1] = self.digits[own]
+        shown[:, -1] = ord(",")
+        shown[places[0][ends[0] - 1], -1], shown[places[1][ends[1] - 1], -1] = ord("|"), ord(";")
+        stop = stops[0] + stops[1]
+        shown[stop[1:][np.diff(stop) > 0] - 1, -1] = 0
+        offsets = np.append(0, np.cumsum((shown > 0).sum(axis=1)))[stop].astype(np.int32)
+        return pa.StringArray.from_buffers(len(stop) - 1, pa.py_buffer(offsets), pa.py_buffer(shown[shown > 0]))
+
+    def align(self, texts: list[str]) -> pa.StructArray:
+        """Token ids and groups of each text. A text has none if its pieces don't stand for it and a space before it.
+
+        All texts are one row of tokens here: each begins with a space, and so with a new window.
+        """
+        sides = [], []
+        for text, right in zip(texts, self.right.encode(texts, num_threads=1)):
+            whole = " " + text
+            same = bool(text) and b"".join(map(self.right_bytes.__getitem__, right)) == whole.encode()
+            sides[0].append(self.left.encode(whole) if same else [])
+            sides[1].append(right if same else [])
+        ids = [np.fromiter(chain.from_iterable(side), np.int32) for side in sides]
+        stops = [np.cumsum([0, *map(len, side)]) for side in sides]
+        starts = [np.cumsum(lengths[i]) - lengths[i] for lengths, i in zip(self.lengths, ids)]
+        at_space = [np.flatnonzero(marked[i]) for marked, i in zip(self.marked, ids)]
+        _, *shared = np.intersect1d(*(start[at] for start, at in zip(starts, at_space)), assume_unique=True, return_indices=True)
+        cuts = [np.append(at[some], len(i)) for at, some, i in zip(at_space, shared, ids)]
+        sizes = self.group_sizes(ids, cuts)
+        groups = np.searchsorted(np.cumsum(sizes[0]), stops[0], side="right")
+        lists = [pa.ListArray.from_arrays(pa.array(stop.astype(np.int32)), pa.array(values))
+                 for stop, values in zip([*stops, groups, groups], [*ids, *sizes])]
+        return pa.StructArray.from_arrays([*lists, self.written(ids, sizes, stops)],
+                                          ["left", "right", "left_sizes", "right_sizes", "groups"])
 
 
 @lru_cache(maxsize=2)
@@ -84,11 +139,6 @@ def aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum([len(r) for r in rows])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]), pa.int32()))
-
-
 def align(docs: DataFrame, text: str = "text", to: str = "aligned", vocabularies: str | None = None) -> DataFrame:
     """Add a struct with the token ids of both tokenizers and their groups; a column of that name is replaced.
 
@@ -100,18 +150,17 @@ def align(docs: DataFrame, text: str = "text", to: str = "aligned", vocabularies
     with open(os.path.join(folder, PIECES), "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast((read_ranks(folder), file.read()))
 
-    @F.arrow_udf(GROUPS)
-    def groups(column: pa.Array) -> pa.Array:
-        tool, texts, found = aligner(*shared.value), [t or "" for t in column.to_pylist()], []
-        none = *[np.zeros(0, np.int32)] * 4, ""
-        for first, last in text_blocks(texts, BLOCK_CHARACTERS):
-            block = texts[first:last]
-            found += [text and tool.align(text, right) or none for text, right in zip(block, tool.right.encode(block, num_threads=1))]
-        *lists, written = zip(*found) if found else [()] * 5
-        return pa.StructArray.from_arrays([*map(_lists, map(list, lists)), pa.array(written, pa.string())],
-                                          ["left", "right", "left_sizes", "right_sizes", "groups"])
-    # Declared nondeterministic so that a later use of the column does not align a second time.
-    return docs.withColumn(to, groups.asNondeterministic()(docs[text]))
+    kept = docs.drop(to)
+    names = [*kept.columns, to]
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = aligner(*shared.value)
+        for batch in batches:
+            texts = [t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]
+            for first, last in text_blocks(texts, BLOCK_CHARACTERS):
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:-1], tool.align(texts[first:last])], names)
+    schema = StructType([*kept.schema.fields, StructField(to, StructType.fromDDL(GROUPS))])
+    return docs.select(*[docs[c] for c in kept.columns], docs[text].alias("text to align")).mapInArrow(groups, schema)
 
 
 def _linked(ids: pa.Array, sizes: pa.Array) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +40,21 @@ class BytePairs:
     """Encoder and decoder for one vocabulary."""
 
     def __init__(self, ranks: bytes):
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.coder = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
-        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
-        self.tokens = [token for token, _ in sorted(merges.items(), key=lambda entry: entry[1])]
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.coder = self._coder(PATTERN)
+
+    def _coder(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        """The coder of runs of white space."""
+        return self._coder(r"\s+")
+
+    @cached_property
+    def tokens(self) -> list[bytes]:
+        """Bytes of every id."""
+        return sorted(self.ranks, key=self.ranks.__getitem__)
 
     def encode(self, text: str) -> list[int]:
         """Ids of one text; strings of special tokens are plain text."""
