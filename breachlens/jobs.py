@@ -15,13 +15,13 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from breachlens.model import classifier as clf
 from breachlens.model import comparison as cmp
 from breachlens.model import evaluation as ev
 from breachlens.model import features as mf
 from breachlens.model import monitoring as mon
 from breachlens.model import split as sp
-
 from breachlens.operators import approx as ax
 from breachlens.operators import consolidation as con
 from breachlens.operators import exposure as exp
@@ -33,6 +33,7 @@ from breachlens.plans import dashboard as dash
 from breachlens.plans import saved_dashboards
 from breachlens.schema import CATEGORICAL_FEATURES, FEATURES, LABELS
 from breachlens.session import new_run_dir, shared_dir
+from breachlens.sources import csv_files
 from breachlens.sources import extracts as ex
 from breachlens.sources import tables
 
@@ -341,10 +342,10 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model_kind(spark: SparkSession, root: str, kind: str) -> str:
-    """Folder name for models of the present labelled rows: equal for equal rows, another when the table changes."""
-    values = [x for c in _MODEL_COLUMNS for x in (F.col(c), F.col(c).isNull())]
-    rows, hashes = _labelled(spark, root).agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).first()
-    return f"{kind}/{rows}-{hashes or 0}"
+    """Folder name for models of the present incident table: another when one of its files changes. No row is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables.table_path(root, "incident_reports"))
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{kind}/{found[0]}-{found[1] or 0}"
 
 
 def _saved_home(spark: SparkSession, kind: str, last: str) -> str | None:
@@ -419,14 +420,14 @@ def _fit_all_rows(spark: SparkSession, root: str):
         sp.count_copies(_labelled(spark, root), _MODEL_COLUMNS).withColumnRenamed(sp.COPIES, "weight").write.parquet(f"{home}/rows")
         model = clf.fit_classifier(spark.read.parquet(f"{home}/rows"))
         clf.save_model(model, f"{home}/classifier")
-        clf.coefficients(spark, model).write.parquet(f"{home}/weights")
-    return spark.read.parquet(f"{home}/rows"), clf.load_model(f"{home}/classifier")
+        clf.coefficients(model).write.parquet(f"{home}/weights")
+    return spark.read.parquet(f"{home}/rows"), clf.load_model(spark, f"{home}/classifier")
 
 
 def classifier_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Every weight of the logistic regression fitted on all labelled rows."""
     _, model = _fit_all_rows(spark, root)
-    return clf.coefficients(spark, model)
+    return clf.coefficients(model)
 
 
 def calibration_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -438,21 +439,38 @@ def calibration_by_year(spark: SparkSession, root: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts, precision and recall on held-out rows at thresholds 0.1 to 0.9."""
     home = _model_home(spark, root)
-    model = clf.load_model(f"{home}/classifier")
+    model = clf.load_model(spark, f"{home}/classifier")
     test = (spark.read.parquet(f"{home}/split").where(F.col(sp.TEST_COPIES) > 0)
             .select(*_MODEL_COLUMNS, F.col(sp.TEST_COPIES).alias("weight")))
     return ev.threshold_sweep(clf.score(model, test), weight="weight")
 
 
-def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    """Score every risk scenario with the saved classifier and write the scored table."""
-    model = clf.load_model(f"{_model_home(spark, root)}/classifier")
+def score_scenarios(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Score every risk scenario with the classifier saved at a path, and write the scored table.
+
+    Only the scenarios and the model are read. Without a path, the classifier of ``train_cyber_classifier`` is used.
+    """
+    model = clf.load_model(spark, model or f"{_model_home(spark, root)}/classifier")
     scenarios = tables.risk_scenarios(spark, root).select("scenario_id", *FEATURES)
     out = new_run_dir(spark, "scored_scenarios")
     clf.score(model, scenarios).select("scenario_id", "p_cyber", "predicted_category").write.parquet(out)
     return spark.read.parquet(out)
 
 
+def explain_scenarios(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """How much each input of every risk scenario pushes the classifier saved at a path towards cyber.
+
+    Only the scenarios and the model are read. Without a path, a classifier is fitted on all labelled incidents; there is
+    no result if one of the two labels has none.
+    """
+    if model is None:
+        if _labelled(spark, root).select("label").distinct().count() < len(LABELS):
+            return spark.createDataFrame([], "scenario_id long, feature string, contribution double, p_cyber double")
+        _fit_all_rows(spark, root)
+        model = f"{_saved_home(spark, _model_kind(spark, root, 'all_rows_classifier'), 'weights')}/classifier"
+    return clf.load_model(spark, model).explain(tables.risk_scenarios(spark, root).select("scenario_id", *FEATURES), "scenario_id")
+
+
 def _assigned_rows(spark: SparkSession, home: str) -> tuple[DataFrame, DataFrame]:
     """Counted training and test rows of a saved classifier."""
     assigned = spark.read.parquet(f"{home}/split")
@@ -465,7 +483,7 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
     """Compare the classifier with one lacking incident type and with boosted trees on held-out rows; save the best."""
     home, out = _model_home(spark, root), new_run_dir(spark, "compared_classifiers")
     train, test = _assigned_rows(spark, home)
-    models = {"baseline": clf.load_model(f"{home}/classifier"),
+    models = {"baseline": clf.load_model(spark, f"{home}/classifier"),
               "no_type": clf.fit_classifier(train, categorical=[c for c in CATEGORICAL_FEATURES if c != "incident_type"]),
               "stronger": cmp.fit_trees(train)}
     found = cmp.compare(models, test)
@@ -474,8 +492,8 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/comparison")
 
 
-def save_classifier(spark: SparkSession, root: str, path: str, loaded_before: str = "2023-01-01 00:00:00") -> bool:
-    """Fit on the labelled rows loaded before a time (UTC) and save the model at ``path``.
+def save_classifier(spark: SparkSession, root: str, model: str, loaded_before: str = "2023-01-01 00:00:00") -> bool:
+    """Fit on the labelled rows loaded before a time (UTC) and save the model in the new folder ``model``.
 
     Nothing is saved, and the result is false, if one of the two labels has no rows.
     """
@@ -483,14 +501,14 @@ def save_classifier(spark: SparkSession, root: str, path: str, loaded_before: st
     counted = _stored(sp.count_copies(rows, _MODEL_COLUMNS).withColumnRenamed(sp.COPIES, "weight"), "training_counts")
     if counted.select("label").distinct().count() < len(LABELS):
         return False
-    clf.fit_classifier(counted).save(path)
+    clf.fit_classifier(counted).save(model)
     return True
 
 
-def check_saved_classifier(spark: SparkSession, root: str, path: str, loaded_from: str = "2023-01-01 00:00:00") -> DataFrame:
-    """Quality per load quarter of the model saved at ``path``, on labelled rows loaded since a time (UTC)."""
+def check_saved_classifier(spark: SparkSession, root: str, model: str, loaded_from: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Quality per load quarter of the model saved at a path, on labelled rows loaded since a time (UTC)."""
     rows = _labelled_by_load(spark, root).where(F.col("loaded_at") >= _utc(loaded_from))
-    return mon.quality_by_load_quarter(clf.load_model(path), rows)
+    return mon.quality_by_load_quarter(clf.load_model(spark, model), rows)
 
 
 def monitor_saved_model(spark: SparkSession, root: str, cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
@@ -509,9 +527,9 @@ def _utc(time: str) -> Column:
     return F.lit(datetime.fromisoformat(time).replace(tzinfo=timezone.utc))
 
 
-def score_incident_backlog(spark: SparkSession, root: str) -> DataFrame:
+def score_incident_backlog(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Cyber probability of incidents with a year whose category is missing or unrecognised."""
-    model = clf.load_model(f"{_model_home(spark, root)}/classifier")
+    model = clf.load_model(spark, model or f"{_model_home(spark, root)}/classifier")
     raw = tables.incident_reports(spark, root)
     backlog = raw.where(F.col("year").isNotNull()
                         & (F.col("incident_category").isNull() | ~F.col("incident_category").isin(list(LABELS))))
@@ -541,6 +559,18 @@ def dashboard_refresh(spark: SparkSession, root: str, years=None, sectors=None,
     return dash.refresh_dashboard(spark, _clean(spark, root), out, years, sectors, categories, top_n, drill_sector)
 
 
+def dashboard_from_csv_folder(spark: SparkSession, root: str, years=None, sectors=None, categories=None, top_n: int = 5,
+                              drill_sector: str | None = None) -> DataFrame:
+    """Load a folder of published CSV files and return every dashboard panel for one selection: panel, item, series, value.
+
+    Rows, quarantined records and panels are written as tables. ``root`` is the folder of the CSV files.
+    """
+    run = new_run_dir(spark, "csv_dashboard")
+    ex.load_extracts(csv_files.numbered_lines(spark, root), 0, run)
+    view = spark.createDataFrame([(0, years, sectors, categories, top_n, drill_sector)], sv.SELECTION)
+    return saved_dashboards.refresh_saved_dashboards(spark, ex.loaded_rows(spark, run), view, run).drop("view_id")
+
+
 def refresh_saved_dashboards(spark: SparkSession, root: str) -> DataFrame:
     """Recompute and write every panel of all saved views, and return them as one table."""
     return saved_dashboards.refresh_saved_dashboards(

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlens.functions.cleaning import utc_wall_clock
-from breachlens.model.classifier import score
+from breachlens.model.classifier import Classifier, score
 
 QUARTER_COLUMNS = "load_quarter date, row_count long, actual_share double, mean_p double, accuracy double"
 
 
-def quality_by_load_quarter(model: PipelineModel, labelled: DataFrame) -> DataFrame:
+def quality_by_load_quarter(model: Classifier, labelled: DataFrame) -> DataFrame:
     """Per quarter of ``loaded_at`` in UTC: rows, actual and predicted share of cyber incidents, and accuracy.
 
     Rows loaded later never change earlier quarters.

@@ -26,6 +26,10 @@ from breachlens.operators.incidents import DEFAULT_VIEW_SQL
 from breachlens.operators.reports import FACET_COLUMNS, _band_rows, pct, tally
 from breachlens.schema import BANDS, CYBER
 
+# Columns of a view that say what it shows.
+SELECTION = ("view_id long, years array<int>, sectors array<string>, categories array<string>, top_n int, "
+             "drill_sector string")
+
 _DIMS = (("year", "int", "years"), ("sector", "string", "sectors"),
          ("incident_category", "string", "categories"))
 

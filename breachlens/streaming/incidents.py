@@ -7,12 +7,11 @@ categories, types), not by the number of rows.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlens.functions import in_default_view, is_high_impact
-from breachlens.model.classifier import score
+from breachlens.model.classifier import Classifier, score
 from breachlens.operators.incidents import clean_incidents
 from breachlens.operators.reports import pct, top_k
 from breachlens.schema import CYBER, FEATURES
@@ -75,7 +74,7 @@ def top_incident_types(spark: SparkSession, out: str) -> DataFrame:
     return latest_batch(spark, out).select("rank", "incident_type", "incidents")
 
 
-def stream_score_incidents(spark: SparkSession, landing: str, model: PipelineModel, out: str,
+def stream_score_incidents(spark: SparkSession, landing: str, model: Classifier, out: str,
                            checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Score every arriving row with a fixed model and append the scores to a Parquet table."""
     rows = incident_stream(spark, landing, max_files_per_trigger).select("bi_reference", "source_file", "loaded_at", *FEATURES)

@@ -111,7 +111,7 @@ def test_unseen_values_contribute_nothing(spark, small_root):
     labelled = jobs.label_features(spark, small_root)
     counted = sp.count_copies(labelled, COLS).withColumnRenamed(sp.COPIES, "weight")
     model = clf.fit_classifier(counted)
-    coef = {(r.feature, r.level): r.weight for r in clf.coefficients(spark, model).collect()}
+    coef = {(r.feature, r.level): r.weight for r in clf.coefficients(model).collect()}
     base = labelled.first()
     # Made-up scenarios for the test: a seen row, the same with a never-seen sector, and a null year.
     seen = [base[f] for f in FEATURES]

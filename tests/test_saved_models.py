@@ -20,7 +20,7 @@ def test_monitoring_uses_the_saved_model_alone(spark, small_root, monkeypatch):
     assert sum(r.row_count for r in rows) == later.count() > 0
     assert sum(r.row_count * r.actual_share for r in rows) == round(later.where("incident_category = 'Cyber'").count(), 6)
     assert all(0 < r.mean_p < 1 and r.load_quarter.month in (1, 4, 7, 10) for r in rows)
-    some = jobs.mon.quality_by_load_quarter(jobs.clf.load_model(path), jobs._labelled_by_load(spark, small_root).where(
+    some = jobs.mon.quality_by_load_quarter(jobs.clf.load_model(spark, path), jobs._labelled_by_load(spark, small_root).where(
         "loaded_at >= timestamp'2023-01-01 00:00:00Z' and loaded_at < timestamp'2024-01-01 00:00:00Z'")).collect()
     assert {(r.load_quarter, r.row_count) for r in some} <= {(r.load_quarter, r.row_count) for r in rows}
 
