@@ -11,15 +11,14 @@ pairs by the bytes of both vocabularies, however large the corpus is.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -32,7 +31,7 @@ PIECES = "piece_bpe_32k.model"
 BLOCK_CHARACTERS = 500_000
 WINDOWS_KEPT = 1 << 17
 LONGEST_KEPT = 100
-GROUPS = "left array<int>, right array<int>, left_sizes array<int>, right_sizes array<int>, groups string"
+GROUPS = "left array<int>, right array<int>, left_ends array<int>, right_ends array<int>, groups string"
 
 
 class Aligner:
@@ -47,43 +46,40 @@ class Aligner:
             self.right_bytes.append(bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode())
         tokens = self.left.tokens, self.right_bytes
         self.lengths = [np.array([len(t) for t in side]) for side in tokens]
-        self.length_of = [lengths.tolist().__getitem__ for lengths in self.lengths]
         self.marked = [np.array([t.startswith(b" ") for t in side]) for side in tokens]
         self.digits = np.array([b"%d" % i for i in range(max(map(len, tokens)))])[:, None].view(np.uint8)
         self.known: dict[bytes, tuple] = {}
 
-    def window(self, left: list[int], right: list[int]) -> tuple[bytes, bytes]:
-        """Numbers of left and right tokens of each group of one window, as packed 32-bit numbers."""
-        after = dict(zip(accumulate(map(self.length_of[1], right)), range(1, len(right) + 1)))
-        sizes, i, k = (array("i"), array("i")), 0, 0
-        for j, end in enumerate(accumulate(map(self.length_of[0], left)), 1):
-            if end in after:
-                m = after[end]
-                sizes[0].append(j - i)
-                sizes[1].append(m - k)
-                i, k = j, m
-        return sizes[0].tobytes(), sizes[1].tobytes()
+    def windows(self, ids: list[np.ndarray], starts: list[np.ndarray], spans: list[np.ndarray]) -> list[tuple[bytes, bytes]]:
+        """For each window, the numbers of left and right tokens of its groups as packed 32-bit numbers."""
+        after = [np.cumsum(span) for span in spans]
+        tokens = [np.repeat(start - stop + span, span) + np.arange(stop[-1]) for start, span, stop in zip(starts, spans, after)]
+        _, *last = np.intersect1d(*(np.cumsum(lengths[i[own]]) for lengths, i, own in zip(self.lengths, ids, tokens)),
+                                  assume_unique=True, return_indices=True)
+        sizes = [np.diff(at, prepend=-1).astype(np.int32).tobytes() for at in last]
+        stops = (4 * np.searchsorted(last[0], after[0])).tolist()
+        return [(sizes[0][i:j], sizes[1][i:j]) for i, j in zip([0, *stops], stops)]
 
     def group_sizes(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> list[np.ndarray]:
         """Numbers of left and right tokens of all groups, given the token places that windows start at and the end.
 
-        A window with a single token on one side is one group. The others are looked up by their ids.
+        A window with a single token on one side is one group. The others are looked up by their ids, and those not seen
+        before are aligned.
         """
         spans = [np.diff(cut) for cut in cuts]
         mixed = np.flatnonzero((spans[0] > 1) & (spans[1] > 1))
-        found, packed, known = [], [i.tobytes() for i in ids], self.known
-        for i, j, k, m in zip(*(cut[mixed + late].tolist() for cut in cuts for late in (0, 1))):
-            key = packed[0][4 * i:4 * j] + b"|" + packed[1][4 * k:4 * m]
-            entry = known.get(key)
-            if entry is None:
-                entry = self.window(ids[0][i:j].tolist(), ids[1][k:m].tolist())
-                if len(key) <= LONGEST_KEPT:
-                    if len(known) >= WINDOWS_KEPT:
-                        known.clear()
-                    known[key] = entry
-            found.append(entry)
-        groups = np.ones(len(spans[0]), np.int64)
+        left, right = (i.tobytes() for i in ids)
+        keys = [left[i:j] + b"|" + right[k:m] for i, j, k, m in zip(*((4 * cut[mixed + late]).tolist() for cut in cuts for late in (0, 1)))]
+        found = list(map(self.known.get, keys))
+        if new := {keys[n]: n for n, entry in enumerate(found) if entry is None}:
+            some = mixed[list(new.values())]
+            new = dict(zip(new, self.windows(ids, [cut[some] for cut in cuts], [span[some] for span in spans])))
+            found = [entry or new[key] for key, entry in zip(keys, found)]
+            if len(self.known) > WINDOWS_KEPT:
+                self.known.clear()
+            self.known.update((key, entry) for key, entry in new.items() if len(key) <= LONGEST_KEPT)
         own = list(zip(*found)) or [(), ()]
+        groups = np.ones(len(spans[0]), np.int64)
         groups[mixed] = np.fromiter(map(len, own[0]), np.int64) // 4
         looked_up, sizes = np.repeat(np.isin(np.arange(len(groups)), mixed, assume_unique=True), groups), []
         for span, some in zip(spans, own):
@@ -127,10 +123,10 @@ class Aligner:
         cuts = [np.append(at[some], len(i)) for at, some, i in zip(at_space, shared, ids)]
         sizes = self.group_sizes(ids, cuts)
         groups = np.searchsorted(np.cumsum(sizes[0]), stops[0], side="right")
+        ends = [(np.cumsum(size) - np.repeat(stop[:-1], np.diff(groups))).astype(np.int32) for size, stop in zip(sizes, stops)]
         lists = [pa.ListArray.from_arrays(pa.array(stop.astype(np.int32)), pa.array(values))
-                 for stop, values in zip([*stops, groups, groups], [*ids, *sizes])]
-        return pa.StructArray.from_arrays([*lists, self.written(ids, sizes, stops)],
-                                          ["left", "right", "left_sizes", "right_sizes", "groups"])
+                 for stop, values in zip([*stops, groups, groups], [*ids, *ends])]
+        return pa.StructArray.from_arrays([*lists, self.written(ids, sizes, stops)], ["left", "right", "left_ends", "right_ends", "groups"])
 
 
 @lru_cache(maxsize=2)
@@ -142,8 +138,8 @@ def aligner(ranks: bytes, model: bytes) -> Aligner:
 def align(docs: DataFrame, text: str = "text", to: str = "aligned", vocabularies: str | None = None) -> DataFrame:
     """Add a struct with the token ids of both tokenizers and their groups; a column of that name is replaced.
 
-    ``left`` are byte pairs of the text after a space, ``right`` are pieces. ``left_sizes`` and ``right_sizes`` say how many
-    tokens each group takes, ``groups`` shows them as ``1,2|3;4|5,6``. Null and empty texts have no tokens, and neither have
+    ``left`` are byte pairs of the text after a space, ``right`` are pieces. ``left_ends`` and ``right_ends`` say after how
+    many tokens each group ends, ``groups`` shows them as ``1,2|3;4|5,6``. Null and empty texts have no tokens, and neither have
     texts that the pieces change. ``vocabularies`` is the folder with both vocabularies.
     """
     folder = vocabularies or os.environ["TOKENIZER_DIR"]
@@ -163,60 +159,50 @@ def align(docs: DataFrame, text: str = "text", to: str = "aligned", vocabularies
     return docs.select(*[docs[c] for c in kept.columns], docs[text].alias("text to align")).mapInArrow(groups, schema)
 
 
-def _linked(ids: pa.Array, sizes: pa.Array) -> np.ndarray:
-    """Last token of every group, for the groups of all rows in a row."""
-    return ids.flatten().to_numpy(zero_copy_only=False)[np.cumsum(sizes.flatten().to_numpy(zero_copy_only=False), dtype=np.int64) - 1]
-
-
-def _pairs(columns: list[pa.Array]) -> np.ndarray:
-    left, right, left_sizes, right_sizes = columns
-    return _linked(left, left_sizes).astype(np.int64) << 32 | _linked(right, right_sizes)
+def linked(side: str, aligned: str = "aligned") -> Column:
+    """The last token of every group on the ``left`` or ``right`` side. The tokens in one place of both arrays end together."""
+    tokens = F.col(f"{aligned}.{side}")
+    return F.transform(f"{aligned}.{side}_ends", lambda end: F.get(tokens, end - 1))
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of tokens ends together: left_id, right_id, links.
-
-    ``aligned`` has the ids and sizes that ``align`` finds, as columns.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, links = np.unique(_pairs(batch.columns), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(links, pa.int64())],
-                                             ["left_id", "right_id", "links"])
-    counted = aligned.select("left", "right", "left_sizes", "right_sizes").mapInArrow(count, "left_id int, right_id int, links long")
-    return counted.groupBy("left_id", "right_id").agg(F.sum("links").alias("links"))
+def link_counts(links: DataFrame) -> DataFrame:
+    """How often each pair of tokens ends together: left_id, right_id, links. ``links`` has arrays left and right."""
+    pairs = links.select(F.explode(F.arrays_zip("left", "right")).alias("pair"))
+    return pairs.groupBy(F.col("pair.left").alias("left_id"), F.col("pair.right").alias("right_id")).agg(F.count("*").alias("links"))
 
 
-def rate_links(aligned: DataFrame, counts: DataFrame, to: str = "rated") -> DataFrame:
-    """Add a struct with each row's number of links, how many are the most frequent of their right token, and all their counts' sum.
+def rate_links(links: DataFrame, counts: DataFrame, to: str = "rated") -> DataFrame:
+    """Add a struct: how many of a row's links are the most frequent of their right token, and the sum of all their counts.
 
-    ``counts`` are the link counts of a corpus that has these rows. They are bounded by the vocabularies, and so are broadcast.
+    ``links`` has arrays left and right, and ``counts`` the link counts of a corpus with these rows. Counts are bounded by
+    the vocabularies, and so are broadcast.
     """
     table = counts.select("left_id", "right_id", "links").toArrow()
-    pairs = table["left_id"].to_numpy().astype(np.int64) << 32 | table["right_id"].to_numpy()
-    order, links = np.argsort(pairs), table["links"].to_numpy()
-    most = np.zeros(int(table["right_id"].to_numpy().max(initial=-1)) + 1, np.int64)
-    np.maximum.at(most, table["right_id"].to_numpy(), links)
-    shared = aligned.sparkSession.sparkContext.broadcast((pairs[order], links[order], most))
-
-    @F.arrow_udf("n_links long, n_best long, count_sum long")
-    def rate(left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array) -> pa.Array:
-        known, links, most = shared.value
-        pairs, sizes = _pairs([left, right, left_sizes, right_sizes]), left_sizes.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        count = links[np.searchsorted(known, pairs)] if len(pairs) else np.zeros(0, np.int64)
-        best = count == most[pairs & 0xFFFFFFFF]
-        ends = np.cumsum(sizes)
-        sums = [np.append(0, np.cumsum(v, dtype=np.int64)) for v in (best, count)]
-        return pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(s[ends] - s[ends - sizes]) for s in sums)], ["n_links", "n_best", "count_sum"])
-    return aligned.withColumn(to, rate("left", "right", "left_sizes", "right_sizes"))
+    left, right, times = (c.to_numpy().astype(np.int64) for c in table.columns)
+    order, most = np.argsort(left << 32 | right), np.zeros(right.max(initial=-1) + 1, np.int64)
+    np.maximum.at(most, right, times)
+    shared = links.sparkSession.sparkContext.broadcast(((left << 32 | right)[order], times[order], most))
+
+    @F.arrow_udf("n_best long, count_sum long")
+    def rate(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs, times, most = shared.value
+        best, total = np.zeros(len(lefts), np.int64), np.zeros(len(lefts), np.int64)
+        for row, (left, right) in enumerate(zip(lefts, rights)):
+            if len(left):
+                ids = right.values.to_numpy()
+                count = times[np.searchsorted(pairs, left.values.to_numpy().astype(np.int64) << 32 | ids)]
+                best[row], total[row] = (count == most[ids]).sum(), count.sum()
+        return pa.StructArray.from_arrays([pa.array(best), pa.array(total)], ["n_best", "count_sum"])
+    return links.withColumn(to, rate("left", "right"))
 
 
 def aligned_documents(spark: SparkSession, tables: str, vocabularies: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how usual its links are in the whole corpus."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     digest = F.when(F.col("aligned.groups") == "", "").otherwise(F.sha2("aligned.groups", 256))
-    held = stored(align(docs, vocabularies=vocabularies).select(
-        "doc_id", *[f"aligned.{c}" for c in ("left", "right", "left_sizes", "right_sizes")], digest.alias("groups_sha256")), "aligned")
-    number = lambda column: F.size(column).cast("long")
-    return rate_links(held, link_counts(held)).select(
-        "doc_id", number("left").alias("n_a"), number("right").alias("n_b"), number("left_sizes").alias("n_groups"), "rated.*", "groups_sha256")
+    size = lambda column: F.size(column).cast("long")
+    links = stored(align(docs, vocabularies=vocabularies).select(
+        "doc_id", size("aligned.left").alias("n_a"), size("aligned.right").alias("n_b"), linked("left").alias("left"),
+        linked("right").alias("right"), digest.alias("groups_sha256")), "aligned")
+    return rate_links(links, link_counts(links)).select(
+        "doc_id", "n_a", "n_b", size("left").alias("n_groups"), size("left").alias("n_links"), "rated.*", "groups_sha256")
