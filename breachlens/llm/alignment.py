@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -171,29 +171,17 @@ def link_counts(links: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("pair.left").alias("left_id"), F.col("pair.right").alias("right_id")).agg(F.count("*").alias("links"))
 
 
-def rate_links(links: DataFrame, counts: DataFrame, to: str = "rated") -> DataFrame:
-    """Add a struct: how many of a row's links are the most frequent of their right token, and the sum of all their counts.
+def rate_links(links: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """For each row, how many of its links are the most frequent of their right token, and the sum of all their counts.
 
-    ``links`` has arrays left and right, and ``counts`` the link counts of a corpus with these rows. Counts are bounded by
-    the vocabularies, and so are broadcast.
+    ``links`` has arrays left and right and a unique key, and ``counts`` the link counts of a corpus with these rows. Counts
+    are bounded by the vocabularies, and so are broadcast. Rows without links are left out.
     """
-    table = counts.select("left_id", "right_id", "links").toArrow()
-    left, right, times = (c.to_numpy().astype(np.int64) for c in table.columns)
-    order, most = np.argsort(left << 32 | right), np.zeros(right.max(initial=-1) + 1, np.int64)
-    np.maximum.at(most, right, times)
-    shared = links.sparkSession.sparkContext.broadcast(((left << 32 | right)[order], times[order], most))
-
-    @F.arrow_udf("n_best long, count_sum long")
-    def rate(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs, times, most = shared.value
-        best, total = np.zeros(len(lefts), np.int64), np.zeros(len(lefts), np.int64)
-        for row, (left, right) in enumerate(zip(lefts, rights)):
-            if len(left):
-                ids = right.values.to_numpy()
-                count = times[np.searchsorted(pairs, left.values.to_numpy().astype(np.int64) << 32 | ids)]
-                best[row], total[row] = (count == most[ids]).sum(), count.sum()
-        return pa.StructArray.from_arrays([pa.array(best), pa.array(total)], ["n_best", "count_sum"])
-    return links.withColumn(to, rate("left", "right"))
+    best = F.col("links") == F.max("links").over(Window.partitionBy("right_id"))
+    rated = F.broadcast(counts.withColumn("best", best.cast("int")))
+    pairs = links.select(key, F.explode(F.arrays_zip("left", "right")).alias("pair"))
+    return (pairs.join(rated, (F.col("pair.left") == rated["left_id"]) & (F.col("pair.right") == rated["right_id"]))
+            .groupBy(key).agg(F.sum("best").alias("n_best"), F.sum("links").alias("count_sum")))
 
 
 def aligned_documents(spark: SparkSession, tables: str, vocabularies: str | None = None) -> DataFrame:
@@ -202,7 +190,8 @@ def aligned_documents(spark: SparkSession, tables: str, vocabularies: str | None
     digest = F.when(F.col("aligned.groups") == "", "").otherwise(F.sha2("aligned.groups", 256))
     size = lambda column: F.size(column).cast("long")
     links = stored(align(docs, vocabularies=vocabularies).select(
-        "doc_id", size("aligned.left").alias("n_a"), size("aligned.right").alias("n_b"), linked("left").alias("left"),
+        "doc_id", F.monotonically_increasing_id().alias("row"), size("aligned.left").alias("n_a"), size("aligned.right").alias("n_b"), linked("left").alias("left"),
         linked("right").alias("right"), digest.alias("groups_sha256")), "aligned")
-    return rate_links(links, link_counts(links)).select(
-        "doc_id", "n_a", "n_b", size("left").alias("n_groups"), size("left").alias("n_links"), "rated.*", "groups_sha256")
+    number = lambda column: F.coalesce(column, F.lit(0)).cast("long").alias(column)
+    return links.join(rate_links(links, link_counts(links), "row"), "row", "left").select(
+        "doc_id", "n_a", "n_b", size("left").alias("n_groups"), size("left").alias("n_links"), number("n_best"), number("count_sum"), "groups_sha256")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -100,11 +101,11 @@ def encode(docs: DataFrame, text: str = "text", to: str = "ids", ranks: str | No
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        coder, found = byte_pairs(shared.value), [np.zeros(0, np.int32)]
+        coder, found, ends = byte_pairs(shared.value), array("i"), [0]
         for text in texts:
-            found.append(np.array(coder.encode(text.as_py() or ""), np.int32))
-        offsets = np.cumsum([len(f) for f in found]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)), mask=texts.is_null())
+            found.extend(coder.encode(text.as_py() or ""))
+            ends.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)), mask=texts.is_null())
     # Declared nondeterministic so that a later use of the column does not encode a second time.
     return docs.withColumn(to, ids.asNondeterministic()(docs[text]))
 

@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.llm.pieces import (SPACE_MARK, Lattice, Vocabulary, cut_long, distinct_words, load_vocabulary,
+from breachlens.llm.pieces import (SPACE_MARK, Lattice, Vocabulary, distinct_words, load_vocabulary,
                                    rank_probabilities, text_blocks, text_codes)
 from breachlens.sources.tables import read_table
 
 UNDETERMINED = "und"
-LONGEST_WORD = 24
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 2_000_000
 SMOOTHING = 0.1
 
 
@@ -53,8 +52,7 @@ def _words(texts: list[str]) -> tuple[list, np.ndarray]:
     joined = inner[(letter[inner] == 1) & (letter[inner - 1] == 1)]  # words that touch across two texts
     starts = np.sort(np.append(np.flatnonzero(steps == 1), np.unique(joined)))
     stops = np.sort(np.append(np.flatnonzero(steps == -1), np.unique(joined)))
-    starts, lengths = cut_long(starts, stops - starts, LONGEST_WORD)
-    return distinct_words(codes, starts, lengths), ends
+    return distinct_words(codes, starts, stops - starts), ends
 
 
 def _marked(words: np.ndarray) -> np.ndarray:
@@ -105,7 +103,7 @@ def text_scores(model: LanguageModel, texts: list[str]) -> np.ndarray:
     for first, last in text_blocks(texts, BLOCK_CHARACTERS):
         groups, ends = _words(texts[first:last])
         for words in groups:
-            each = np.log(Lattice(model.vocabulary, _marked(words.codes)).forward(model.probabilities)[-1])
+            each = Lattice(model.vocabulary, _marked(words.codes)).log_total(model.probabilities)
             text = np.searchsorted(ends, words.starts, side="right")
             for k in range(len(model.languages)):
                 scores[first:last, k] += np.bincount(text, each[words.which, k], last - first)

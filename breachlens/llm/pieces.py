@@ -14,6 +14,8 @@ import numpy as np
 
 SPACE_MARK = 0x2581
 SLOT_BITS = 18
+# Up to this length, products of piece probabilities fit a number.
+PLAIN_LENGTH = 24
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -105,43 +107,72 @@ def rank_probabilities(vocabulary: Vocabulary) -> np.ndarray:
 class Lattice:
     """All pieces in words of one length. ``words`` is a matrix of code points, a row per word.
 
-    A character that is no piece counts as the piece after the last one, so every word can be cut.
+    A character that is no piece counts as the piece after the last one, so every word can be cut. Sums over the cuts of
+    long words are kept near 1, and what they were divided by apart, since they get too small for a number.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: np.ndarray):
         self.unknown = len(vocabulary.pieces)
         self.count, self.length = words.shape
-        self.arcs: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(self.length + 1)]
-        for start in range(self.length):
-            hashes = None
-            for end in range(start + 1, min(self.length, start + vocabulary.longest) + 1):
-                hashes = _hash(words[:, end - 1], hashes)
-                piece = vocabulary.find(hashes)
-                if end == start + 1:
-                    piece = np.where(piece < 0, self.unknown, piece)
-                self.arcs[end].append((start, piece))
-
-    def forward(self, p: np.ndarray) -> list[np.ndarray]:
-        """Sum over all segmentations up to each place. ``p`` is by piece, or by piece and model."""
+        codes, hashes, self.pieces = np.ascontiguousarray(words.T), None, []
+        for size in range(1, min(self.length, vocabulary.longest) + 1):
+            hashes = _hash(codes[size - 1:], None if hashes is None else hashes[:-1])
+            found = vocabulary.find(hashes.ravel()).reshape(hashes.shape)
+            self.pieces.append(np.where(found < 0, self.unknown, found) if size == 1 else found)
+
+    def arcs(self, end: int) -> list[tuple[int, np.ndarray]]:
+        """Places where a piece up to ``end`` may begin, with each word's piece or -1."""
+        return [(end - size, pieces[end - size]) for size, pieces in enumerate(self.pieces[:end], 1)]
+
+    def forward(self, p: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray] | None]:
+        """Sum over all segmentations up to each place, and for long words the logarithm of what it was divided by.
+
+        ``p`` is by piece, or by piece and model.
+        """
         p = np.concatenate([p, np.zeros_like(p[:1])])  # piece -1 is none
         total = [np.ones((self.count, *p.shape[1:]))]
+        if self.length <= PLAIN_LENGTH:
+            for end in range(1, self.length + 1):
+                total.append(sum(total[start] * p[piece] for start, piece in self.arcs(end)))
+            return total, None
+        near, divided = [total[0]], [np.zeros_like(total[0])]
         for end in range(1, self.length + 1):
-            total.append(sum(total[start] * p[piece] for start, piece in self.arcs[end]))
-        return total
+            new = sum(near[start - end] * p[piece] for start, piece in self.arcs(end))
+            near = [*near[1 - len(self.pieces):], new] if len(self.pieces) > 1 else [new]
+            if end % PLAIN_LENGTH == 0:
+                near = [t / new for t in near]
+                divided.append(divided[-1] + np.log(new))
+            else:
+                divided.append(divided[-1])
+            total.append(near[-1])
+        return total, divided
+
+    def log_total(self, p: np.ndarray) -> np.ndarray:
+        """Logarithm of the sum over all segmentations of each word."""
+        total, divided = self.forward(p)
+        return np.log(total[-1]) + (divided[-1] if divided else 0)
+
+    def last_pieces(self, end: int, sums: tuple[list[np.ndarray], list[np.ndarray] | None], p: np.ndarray) -> np.ndarray:
+        """Probability of each arc to ``end`` among all segmentations up to there, by arc and word.
+
+        ``sums`` come from ``forward``, and ``p`` is by piece with 0 at its end.
+        """
+        total, divided = sums
+        shares = np.array([total[start] * p[piece] * (1 if divided is None or divided[start] is divided[end] else np.exp(divided[start] - divided[end]))
+                           for start, piece in self.arcs(end)])
+        return shares / total[end]
 
     def expected(self, p: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, by piece and column of ``weights`` (uses of each word)."""
-        total, p = self.forward(p), np.append(p, 0.0)
-        rest = [np.zeros(self.count) for _ in range(self.length)] + [np.ones(self.count)]
+        sums, p = self.forward(p), np.append(p, 0.0)
+        reached = [np.zeros(self.count) for _ in range(self.length)] + [np.ones(self.count)]
         uses = np.zeros((self.unknown + 1, weights.shape[1]))
         for end in range(self.length, 0, -1):
-            for start, piece in self.arcs[end]:
-                by_arc = p[piece] * rest[end]
-                rest[start] += by_arc
+            for (start, piece), share in zip(self.arcs(end), self.last_pieces(end, sums, p) * reached[end]):
+                reached[start] += share
                 some = np.flatnonzero(piece >= 0)
-                share = total[start][some] * by_arc[some] / total[-1][some]
                 for k in range(weights.shape[1]):
-                    uses[:, k] += np.bincount(piece[some], share * weights[some, k], self.unknown + 1)
+                    uses[:, k] += np.bincount(piece[some], share[some] * weights[some, k], self.unknown + 1)
         return uses
 
 
@@ -174,16 +205,6 @@ def distinct_words(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     return found
 
 
-def cut_long(starts: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut words of over ``most`` characters into pieces of ``most`` and a rest."""
-    parts = -(-lengths // most)
-    if not len(parts) or parts.max() == 1:
-        return starts, lengths
-    word = np.repeat(np.arange(len(starts)), parts)
-    nth = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
-    return starts[word] + nth * most, np.minimum(lengths[word] - nth * most, most)
-
-
 def text_blocks(texts: list[str], most: int) -> list[tuple[int, int]]:
     """Ranges of texts with at most ``most`` characters together; a longer text has a range of its own."""
     blocks, first, size = [], 0, 0

@@ -2,20 +2,24 @@
 
 Numbers that pass their check (cards, phones, social security numbers, IP addresses), dates, e-mail addresses and
 secrets are permuted by a Feistel network: the two halves of a value are shifted in turn by a keyed hash of the
-other half. Digits become digits and letters letters, punctuation stays, card numbers keep a valid check digit and
-dates stay dates. With one key, equal values have equal pseudonyms in all documents, and different values different
+other half. Digits become digits and letters letters, punctuation stays, card numbers keep a valid check digit, social
+security numbers stay valid and dates stay dates. Cards, phones and social security numbers are permuted without their
+separators, so all spellings of a number stay linked. With one key, equal values have equal pseudonyms in all documents, and different values different
 ones. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlens.sources.tables import read_table
 
 ROUNDS = 8
-EMAIL = r"(?<![._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Long values are matched by single character classes, since repeated groups take stack for every repeat.
+EMAIL = r"(?<![._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 CARD = r"[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\g[0-9]{4}\g[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}"
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -23,8 +27,10 @@ ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 YEAR_LAST = r"[0-9]{2}[/.][0-9]{2}[/.][0-9]{4}"
 ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
-SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
-SECRET = SECRET_NAME + r"[^\s\"']{8,}"
+# Names such as dbPassword and AWS_SECRET_ACCESS_KEY. What follows a colon in prose is a secret only if it is long or has a digit.
+SECRET_NAME = (r"(?<![_.-])[A-Za-z0-9_.-]*(?i:password|passwd|secret|token|api[_-]?key)(?:[_-][A-Za-z0-9_-]*)?[\"']?"
+               r"(?:\s{0,3}=\s{0,3}[\"']?|\s{0,3}:\s{0,3}[\"']?(?=[^\s\"']{8}|[^\s\"'0-9]{0,7}[0-9]))")
+SECRET = SECRET_NAME + r"[^\s\"']+"
 CARD = CARD.replace(r"\g", "[ -]").replace("([ -])", "[ -]")
 PERSONAL = (r"(?<![A-Za-z0-9])(?:" + "|".join([SECRET, EMAIL, ACCESS_KEY, ISO_DATE, YEAR_LAST, SOCIAL, CARD, PHONE, ADDRESS])
             + r")(?![A-Za-z0-9])")
@@ -33,6 +39,7 @@ PERSONAL = (r"(?<![A-Za-z0-9])(?:" + "|".join([SECRET, EMAIL, ACCESS_KEY, ISO_DA
 YEAR_0, DAYS_TO_1800 = "0000-01-01", 657_437
 SPAN_PARTS, SPANS = (189, 773), 25
 MOST_REPEATS = 64
+VALID_SOCIAL = "^(?!000|666|9)...(?!00)..(?!0000)"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -40,17 +47,21 @@ def _keyed(key: str, turn: Column, value: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), value.cast("string")), 256)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, although it is used for every character of a text."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _shifted(half: Column, stream: Column) -> Column:
     """Each digit and letter of a half moved on within its kind, by two hex digits of the stream."""
-    def one(i: Column) -> Column:
-        c = F.substr(half, i, F.lit(1))
-        by = F.conv(F.substr(stream, (i * 2) % 62 + 1, F.lit(2)), 16, 10).cast("int")
+    def one(c: Column, i: Column) -> Column:
+        by = F.conv(F.substr(stream, ((i + 1) * 2) % 62 + 1, F.lit(2)), 16, 10).cast("int")
         moved = c
         for kind in (DIGITS, LOWER, UPPER):
             at = F.instr(F.lit(kind), c)
             moved = F.when(at > 0, F.substr(F.lit(kind), (at - 1 + by) % len(kind) + 1, F.lit(1))).otherwise(moved)
         return moved
-    return F.when(F.length(half) > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.length(half)), one), "")).otherwise("")
+    return F.when(F.length(half) > 0, F.array_join(F.transform(F.split(half, ""), one), "")).otherwise("")
 
 
 def permuted_text(value: Column, key: str) -> Column:
@@ -58,7 +69,7 @@ def permuted_text(value: Column, key: str) -> Column:
     middle = (F.length(value) / 2).cast("int")
     halves = F.struct(F.substr(value, F.lit(1), middle).alias("a"), F.substr(value, middle + 1, F.length(value)).alias("b"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves,
-                       lambda s, turn: F.struct(s["b"].alias("a"), _shifted(s["a"], _keyed(key, turn, s["b"])).alias("b")),
+                       lambda s, turn: F.struct(s["b"].alias("a"), _once(_keyed(key, turn, s["b"]), lambda stream: _shifted(s["a"], stream)).alias("b")),
                        lambda s: F.concat(s["a"], s["b"]))
 
 
@@ -95,6 +106,17 @@ def permuted_late_date(date: Column, key: str) -> Column:
                        lambda d, _: F.when(F.day(d) <= 12, permuted_date(d, key)).otherwise(d))
 
 
+def permuted_social(digits: Column, key: str) -> Column:
+    """The digits of a social security number, permuted among valid numbers: permuted again until they are one."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_REPEATS)), permuted_text(digits, key),
+                       lambda d, _: F.when(d.rlike(VALID_SOCIAL), d).otherwise(permuted_text(d, key)))
+
+
+def like(value: Column, digits: Column) -> Column:
+    """The value with its digits replaced in order, so that all spellings of a number keep their own separators."""
+    return F.array_join(F.zip_with(F.split(value, "[0-9]", -1), F.concat(F.split(digits, ""), F.array(F.lit(""))), lambda between, digit: F.concat(between, digit)), "")
+
+
 def _check_sum(digits: Column) -> Column:
     """Sum of the digits with every second one from the right doubled, as card numbers are checked."""
     def add(total: Column, i: Column) -> Column:
@@ -110,11 +132,9 @@ def _whole(pattern: str) -> str:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; the value itself if it does not pass the check of its kind."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    inner = F.concat(F.substr(value, F.lit(1), F.lit(1)), permuted_text(F.substr(value, F.lit(2), F.length(value) - 2), key))
-    unchecked = F.concat(F.regexp_replace(inner, "[^0-9]", ""), F.lit("0"))
-    card = F.concat(inner, ((10 - _check_sum(unchecked) % 10) % 10).cast("string"))
-    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0)
-    phone = F.concat(code, permuted_text(F.substr(value, F.length(code) + 1, F.length(value)), key))
+    inner = F.concat(F.substr(digits, F.lit(1), F.lit(1)), permuted_text(F.substr(digits, F.lit(2), F.length(digits) - 2), key))
+    card = like(value, F.concat(inner, ((10 - _check_sum(F.concat(inner, F.lit("0"))) % 10) % 10).cast("string")))
+    phone = like(value, F.concat(F.substr(digits, F.lit(1), F.lit(1)), permuted_text(F.substr(digits, F.lit(2), F.length(digits)), key)))
     octets = F.transform(F.split(value, r"\."), lambda x: x.try_cast("long"))
     number = permuted_number(F.aggregate(octets, F.lit(0).cast("long"), lambda total, x: total * 256 + x), 32, key)
     address = F.array_join(F.transform(F.lit([24, 16, 8, 0]), lambda by: (F.floor(number / F.pow(F.lit(2.0), by)).cast("long") % 256).cast("string")), ".")
@@ -140,7 +160,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(_whole(ACCESS_KEY)), access)
             .when(value.rlike(_whole(ISO_DATE)), year_first)
             .when(value.rlike(_whole(YEAR_LAST)), F.coalesce(day_first, month_first, value))
-            .when(value.rlike(_whole(SOCIAL)), F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"), permuted_text(value, key)).otherwise(value))
+            .when(value.rlike(_whole(SOCIAL)), F.when(digits.rlike(VALID_SOCIAL), like(value, permuted_social(digits, key))).otherwise(value))
             .when(value.rlike(_whole(CARD)), F.when(_check_sum(digits) % 10 == 0, card).otherwise(value))
             .when(value.rlike(_whole(ADDRESS)), F.when(F.forall(octets, lambda x: x < 256), address).otherwise(value))
             .otherwise(phone))

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from breachlens.llm.pieces import (SPACE_MARK, Lattice, Vocabulary, cut_long, distinct_words, load_vocabulary,
+from breachlens.llm.pieces import (SPACE_MARK, Lattice, Vocabulary, distinct_words, load_vocabulary,
                                    rank_probabilities, text_blocks, text_codes)
 from breachlens.sources.tables import read_table
 
-LONGEST_WORD = 24
 BLOCK_CHARACTERS = 1_000_000
 ESCAPED_MARK = 0x110000
 
@@ -36,8 +35,7 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
 def sample_pieces(vocabulary: Vocabulary, p: np.ndarray, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and the number of pieces of each text.
 
-    A word starts where spaces start, and takes the spaces before it along; it is cut after ``LONGEST_WORD``
-    characters. Characters that are no piece become their UTF-8 bytes, as does the mark that stands for a
+    A word starts where spaces start, and takes the spaces before it along. Characters that are no piece become their UTF-8 bytes, as does the mark that stands for a
     space, where a text has it itself.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -50,19 +48,19 @@ def sample_pieces(vocabulary: Vocabulary, p: np.ndarray, texts: list[str], keys:
     first = space & ~np.append(False, space[:-1])
     first[begins[sizes > 0]] = True
     starts = np.flatnonzero(first)
-    starts, lengths = cut_long(starts, np.diff(starts, append=len(codes)), LONGEST_WORD)
+    lengths = np.diff(starts, append=len(codes))
     seeds, text_of = keys.astype(np.int64).view(np.uint64) * np.uint64(0xA24BAED4963EE407), np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     chosen = np.full(len(codes), -1, np.int32)
     for words in distinct_words(codes, starts, lengths):
         lattice = Lattice(vocabulary, words.codes)
-        total, by_piece = lattice.forward(p), np.append(p, 0.0)
+        sums, by_piece = lattice.forward(p), np.append(p, 0.0)
         end_at = np.full(len(words.starts), words.length)
         for end in range(words.length, 0, -1):
             here = np.flatnonzero(end_at == end)
             if not len(here):
                 continue
-            arcs = lattice.arcs[end]
-            shares = np.cumsum([total[start] * by_piece[piece] for start, piece in arcs], axis=0)
+            arcs = lattice.arcs(end)
+            shares = np.cumsum(lattice.last_pieces(end, sums, by_piece), axis=0)
             word, at = words.which[here], words.starts[here]
             text = text_of[at]
             draw = _uniform(seeds[text] + (at + end - begins[text]).astype(np.uint64)) * shares[-1][word]

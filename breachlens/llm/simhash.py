@@ -154,14 +154,11 @@ def keep_one_each(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     words have equal fingerprints, so one of them stays.
     """
     held = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[key].alias("key"),
-                              fingerprint(docs[text], words_each).alias("fingerprint")), "near-duplicates")
-    firsts = held.groupBy("fingerprint").agg(F.min(F.struct(F.col("key").isNull().alias("none"), "key")).alias("first"))
+                              fingerprint(docs[text], words_each).alias("fingerprint"), F.monotonically_increasing_id().alias("place")), "near-duplicates")
+    firsts = held.groupBy("fingerprint").agg(F.min(F.struct(F.col("key").isNull().alias("none"), "key", "place")).alias("first"))
     chosen = (firsts.join(groups(firsts.select("fingerprint"), max_bits), "fingerprint")
-              .groupBy("group").agg(F.min(F.struct("first", "fingerprint")).alias("of"))
-              .select("of.fingerprint", F.col("of.first.key").alias("key")))
-    same = (held["fingerprint"] == chosen["fingerprint"]) & held["key"].eqNullSafe(chosen["key"])
-    return (held.join(chosen, same).select("row", held["key"], held["fingerprint"])
-            .dropDuplicates(["key", "fingerprint"]).select("row.*"))
+              .groupBy("group").agg(F.min("first").alias("first")).select("first.place"))
+    return held.join(chosen, "place", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,6 +29,7 @@ from breachlens.sources.tables import read_table
 FILE_BYTES = 256 << 20
 WARC_DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+MOST_READERS = 10_000
 ROWS_AT_ONCE, BYTES_AT_ONCE = 1000, 32 << 20
 MANIFEST = "temporary string, name string, records long, bytes long"
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
@@ -188,7 +189,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
             yield _frame(rows)
 
     files = spark.read.schema("name string").parquet(f"{folder}/manifest")
-    return files.repartition("name").mapInPandas(read, RECORDS)
+    # Names are small, so only a given number of partitions keeps Spark from putting them all in one task.
+    return files.repartition(max(1, min(files.count(), MOST_READERS)), "name").mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
