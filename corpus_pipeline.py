@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from breachlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with a language; those without a letter go. A missing language label is filled in."""
+    """Documents with a language, which becomes their label; those without a letter go."""
     found = identify(docs, train(docs.where(~held_out(docs["doc_id"]))))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*[
-        F.coalesce(F.col("row.lang"), F.col("lang_pred")).alias("lang") if c == "lang" else F.col("row")[c].alias(c)
+        F.col("lang_pred").alias("lang") if c == "lang" else F.col("row")[c].alias(c)
         for c in docs.columns])
 
 
@@ -30,9 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return keep_one_each(docs)
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents with personal data replaced by pseudonyms, and their length measured again."""
-    return pseudonymise(docs, "breachlens").withColumn("n_chars", F.length("text").cast("long"))
+def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str, key: str | None = None) -> DataFrame:
+    """The documents with personal data replaced by pseudonyms, and their length measured again.
+
+    Without a secret key, one is drawn and forgotten: equal values are then linked within this run alone.
+    """
+    return pseudonymise(docs, key or secrets.token_hex()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -54,9 +59,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables: str) -> DataFrame:
-    """All stages over the table of documents."""
+def run(spark: SparkSession, tables: str, key: str | None = None) -> DataFrame:
+    """All stages over the table of documents. ``key`` is the secret of the pseudonyms, for links across runs."""
     docs = read_table(spark, tables, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        keyed = {"key": key} if stage is replace_personal_data else {}
+        docs = stored(stage(spark, docs, tables, **keyed), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, tables)
