@@ -19,6 +19,8 @@ CHOICES = {
     "n": {"type": int, "help": "how many incident types to trend"},
     "drill_sector": {"help": "sector of the drill-down"},
     "sector": {"help": "sector of the drill-down"},
+    "before": {"help": "folder of the tables' earlier version"},
+    "as_of": {"help": "first day of a quarter, such as 2024-01-01"},
     "model": {"help": "folder of a saved classifier"},
 }
 

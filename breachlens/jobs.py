@@ -23,9 +23,11 @@ from breachlens.model import features as mf
 from breachlens.model import monitoring as mon
 from breachlens.model import split as sp
 from breachlens.operators import approx as ax
+from breachlens.operators import changes as chg
 from breachlens.operators import consolidation as con
 from breachlens.operators import exposure as exp
 from breachlens.operators import incidents as inc
+from breachlens.operators import outlook
 from breachlens.operators import quality as qa
 from breachlens.operators import reports as rep
 from breachlens.operators import saved_views as sv
@@ -224,6 +226,12 @@ def saved_view_impact(spark: SparkSession, root: str) -> DataFrame:
     return sv.saved_view_impact(_view(spark, root), tables.saved_views(spark, root))
 
 
+def saved_view_distinct_references(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of different report references in every saved view, from stored summaries."""
+    summaries = _stored(sv.reference_summaries(inc.default_view(tables.incident_reports(spark, root))), "reference_summaries")
+    return sv.saved_view_distinct_references(summaries, tables.saved_views(spark, root))
+
+
 # ------------------------------------------------------------ quality audits
 
 def label_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -305,6 +313,25 @@ def harmonize_labels(spark: SparkSession, root: str) -> DataFrame:
     return con.harmonize_labels(raw, spark.read.parquet(path))
 
 
+def release_changes(spark: SparkSession, root: str, before: str) -> DataFrame:
+    """Write which contents of incidents occur more or less often than in the table folder ``before``, and return them."""
+    path = new_run_dir(spark, "release_changes")
+    old, new = (tables.read_table(spark, folder, "incident_reports") for folder in (before, root))
+    chg.row_changes(old, new).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def sector_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The runs of quarters at one level of incidents, per sector."""
+    return outlook.sector_trend_breaks(inc.default_view(tables.incident_reports(spark, root)))
+
+
+def project_late_reports(spark: SparkSession, root: str, as_of: str = "2024-01-01") -> DataFrame:
+    """Incidents of each sector and quarter loaded before a quarter's start (UTC), and those expected with late reports."""
+    view = inc.default_view(tables.incident_reports(spark, root))
+    return outlook.project_late_reports(_stored(outlook.load_lags(view, datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc)), "load_lags"))
+
+
 # ------------------------------------------------------------ release files
 
 def ingest_incident_extracts(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ number of incident rows, which are scanned exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,13 +34,14 @@ _DIMS = (("year", "int", "years"), ("sector", "string", "sectors"),
          ("incident_category", "string", "categories"))
 
 
-def selection_cells(view_rows: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+def selection_cells(view_rows: DataFrame, keys: Sequence[str], measures: dict[str, Column],
+                    combine: Callable[[str], Column] = F.sum) -> DataFrame:
     """Counts of the selection under every roll-up pattern of the three filter columns.
 
     ``_gid`` has bit 4 set when the year is rolled up, 2 for the sector and 1
     for the category; the join keys ``_k_year``, ``_k_sector`` and
     ``_k_category`` are null exactly where rolled up. ``keys`` are kept as they
-    are in every pattern.
+    are in every pattern. ``combine`` merges a measure of several cells.
     """
     dims = [d for d, _, _ in _DIMS]
     base = view_rows.groupBy(*dims, *keys).agg(*[expr.alias(name) for name, expr in measures.items()])
@@ -53,7 +54,7 @@ def selection_cells(view_rows: DataFrame, keys: Sequence[str], measures: dict[st
         patterns.append(F.struct(*fields))
     expanded = base.select(F.inline(F.array(*patterns)), *keys, *measures)
     group = ["_gid", *[f"_k_{d}" for d in dims], *keys]
-    return expanded.groupBy(*group).agg(*[F.sum(m).alias(m) for m in measures])
+    return expanded.groupBy(*group).agg(*[combine(m).alias(m) for m in measures])
 
 
 def view_keys(views: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -250,3 +251,27 @@ def saved_view_facet_values(view_rows: DataFrame, views: DataFrame) -> DataFrame
     offered = select_cells(views, cells).select("view_id", "facet", "value", "_num").distinct()
     position = F.row_number().over(Window.partitionBy("view_id", "facet").orderBy("_num", "value"))
     return offered.select("view_id", "facet", "value", position.alias("position"))
+
+
+# Size of the summaries: 2^15 counters give a standard error of 0.6 %.
+SUMMARY_BITS = 15
+
+
+def reference_summaries(view_rows: DataFrame) -> DataFrame:
+    """Summaries of the report references under every roll-up pattern of the filters. They hold no rows and can be merged."""
+    known = view_rows.where(F.col("bi_reference").isNotNull())
+    return selection_cells(known, (), {"summary": F.hll_sketch_agg("bi_reference", SUMMARY_BITS)}, F.hll_union_agg)
+
+
+def saved_view_distinct_references(summaries: DataFrame, views: DataFrame) -> DataFrame:
+    """Estimated number of different report references in each view, from summaries alone; 0 if it has none."""
+    found = select_cells(views, summaries).groupBy("view_id").agg(F.hll_sketch_estimate(F.hll_union_agg("summary")).alias("n"))
+    return views.select("view_id").join(found, "view_id", "left").select(
+        "view_id", F.coalesce("n", F.lit(0)).cast("double").alias("references_est"))
+
+
+SAVED_VIEW_DISTINCT_REFERENCES_SQL = f"""
+WITH {_SELECTED_SQL}
+SELECT s.view_id, CAST(count(DISTINCT sel.bi_reference) AS DOUBLE) AS references_est
+FROM saved_views s LEFT JOIN sel ON s.view_id = sel.view_id GROUP BY 1
+"""

@@ -70,11 +70,16 @@ def view_panels(cells: DataFrame, views: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh_saved_dashboards(spark: SparkSession, clean: DataFrame, views: DataFrame, out_dir: str) -> DataFrame:
-    """Write the panels of all views under ``out_dir/panels`` and return them."""
-    counted_cells(clean).write.parquet(f"{out_dir}/cells")
+def write_panels(spark: SparkSession, cells: DataFrame, views: DataFrame, out_dir: str) -> DataFrame:
+    """Write the panels of all views under ``out_dir/panels``, from stored cells of the whole table, and return them."""
     entries = None
-    for panel in view_panels(spark.read.parquet(f"{out_dir}/cells"), views).values():
+    for panel in view_panels(cells, views).values():
         entries = panel if entries is None else entries.unionByName(panel)
     entries.write.partitionBy("panel").parquet(f"{out_dir}/panels")
     return spark.read.schema(entries.schema).parquet(f"{out_dir}/panels").select(*entries.columns)
+
+
+def refresh_saved_dashboards(spark: SparkSession, clean: DataFrame, views: DataFrame, out_dir: str) -> DataFrame:
+    """Count the clean rows once, and write and return the panels of all views."""
+    counted_cells(clean).write.parquet(f"{out_dir}/cells")
+    return write_panels(spark, spark.read.parquet(f"{out_dir}/cells"), views, out_dir)
