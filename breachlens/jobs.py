@@ -28,6 +28,7 @@ from breachlens.operators import consolidation as con
 from breachlens.operators import exposure as exp
 from breachlens.operators import incidents as inc
 from breachlens.operators import outlook
+from breachlens.operators import precedents as pre
 from breachlens.operators import quality as qa
 from breachlens.operators import reports as rep
 from breachlens.operators import saved_views as sv
@@ -498,6 +499,11 @@ def explain_scenarios(spark: SparkSession, root: str, model: str | None = None)
     return clf.load_model(spark, model).explain(tables.risk_scenarios(spark, root).select("scenario_id", *FEATURES), "scenario_id")
 
 
+def scenario_precedents(spark: SparkSession, root: str) -> DataFrame:
+    """How many recorded incidents resemble each risk scenario, how many were cyber and how they were usually decided."""
+    return pre.scenario_precedents(tables.risk_scenarios(spark, root), tables.incident_reports(spark, root))
+
+
 def _assigned_rows(spark: SparkSession, home: str) -> tuple[DataFrame, DataFrame]:
     """Counted training and test rows of a saved classifier."""
     assigned = spark.read.parquet(f"{home}/split")
