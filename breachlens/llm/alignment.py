@@ -190,8 +190,9 @@ def aligned_documents(spark: SparkSession, tables: str, vocabularies: str | None
     digest = F.when(F.col("aligned.groups") == "", "").otherwise(F.sha2("aligned.groups", 256))
     size = lambda column: F.size(column).cast("long")
     links = stored(align(docs, vocabularies=vocabularies).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), size("aligned.left").alias("n_a"), size("aligned.right").alias("n_b"), linked("left").alias("left"),
-        linked("right").alias("right"), digest.alias("groups_sha256")), "aligned")
+        "doc_id", F.monotonically_increasing_id().alias("row"), size("aligned.left").alias("n_a"), size("aligned.right").alias("n_b"), size("aligned.left_ends").alias("n_groups"),
+        linked("left").alias("left"), linked("right").alias("right"), digest.alias("groups_sha256")), "aligned")
     number = lambda column: F.coalesce(column, F.lit(0)).cast("long").alias(column)
-    return links.join(rate_links(links, link_counts(links), "row"), "row", "left").select(
-        "doc_id", "n_a", "n_b", size("left").alias("n_groups"), size("left").alias("n_links"), number("n_best"), number("count_sum"), "groups_sha256")
+    rated = rate_links(links, link_counts(links), "row")
+    return links.drop("left", "right").join(rated, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), number("n_best"), number("count_sum"), "groups_sha256")
