@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachlens.model.split import expand_copies
 from breachlens.schema import BANDS
 
 
@@ -52,14 +53,21 @@ def approx_band_median_by_sector(view: DataFrame, accuracy: int = 10000) -> Data
     return per_sector.withColumn("median_band", F.element_at(labels, F.col("median_band_rank")))
 
 
-def sample_incidents(view: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sample_incidents(view: DataFrame, fraction: float = 0.01, seed: int = 42, chunk: int = 4096) -> DataFrame:
     """Bernoulli sample: each row is kept independently with probability ``fraction``.
 
     A seeded hash of a row's content and its number among equal rows decides, so the same seed and rows give the
-    same sample however the table is split into files and tasks.
+    same sample however the table is split into files and tasks. Only hashes are shuffled to draw the rows, and many equal
+    rows are drawn in chunks by several tasks.
     """
     columns = view.columns
-    copies = (view.groupBy(*columns).agg(F.count("*").alias("_copies"))
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))))
-    chance = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(1 << 52)) / float(1 << 52)
-    return copies.where(chance < fraction).select(*columns)
+    content = F.xxhash64(*[x for c in columns for x in (F.col(c), F.col(c).isNull())])
+    chunks = (view.groupBy(content.alias("_content")).agg(F.count("*").alias("_copies"))
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk)))))
+    large = chunks.where(F.col("_copies") > chunk).repartition("_content", "_chunk")
+    copy = F.sequence(F.col("_chunk") * chunk + 1, F.least("_copies", (F.col("_chunk") + 1) * chunk))
+    copies = chunks.where(F.col("_copies") <= chunk).unionByName(large).select("_content", F.explode(copy).alias("_copy"))
+    chance = F.pmod(F.xxhash64(F.lit(seed), "_content", "_copy"), F.lit(1 << 52)) / float(1 << 52)
+    drawn = copies.where(chance < fraction).groupBy("_content").agg(F.count("*").alias("_drawn"))
+    found = view.withColumn("_content", content).join(drawn, "_content").groupBy(*columns).agg(F.first("_drawn").alias("_drawn"))
+    return expand_copies(found, "_drawn", chunk).select(*columns)
