@@ -118,7 +118,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     name is taken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    find = _finder(shared)
+    # Declared nondeterministic so that a filter on the language does not find it a second time.
+    find = _finder(shared).asNondeterministic()
     return (docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), find(docs[text]).alias("found"))
             .select("row", "found.lang_pred", "found.score"))
 
