@@ -54,6 +54,13 @@ TEMPLATES = (
     Template("mpl", "mozilla public license", "mozilla public license"),
     Template("epl", "eclipse public license", "eclipse public license"),
     Template("bsl", "boost software license", "boost software license"),
+    *(Template(label, name, name) for label, name in (
+        ("bsd", "bsd 3 clause license"), ("bsd", "bsd 2 clause license"), ("gpl-3.0", "gplv3"), ("gpl-2.0", "gplv2"), ("lgpl", "lgplv3"),
+        ("agpl", "agplv3"))),
+    # What stands after the identifier mark in the heads of source files.
+    *(Template(label, f"spdx license identifier {name}", f"spdx license identifier {name}") for label, name in (
+        ("mit", "mit"), ("apache-2.0", "apache 2 0"), ("gpl-3.0", "gpl 3 0"), ("gpl-2.0", "gpl 2 0"), ("lgpl", "lgpl"), ("agpl", "agpl"),
+        ("bsd", "bsd"), ("mpl", "mpl 2 0"), ("epl", "epl"), ("isc", "isc"), ("bsl", "bsl 1 0"), ("unlicense", "unlicense"))),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
              "permission is hereby granted free of charge"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
