@@ -76,3 +76,9 @@ def test_no_explanation_without_both_labels(spark, small_root):
     tables.incident_reports(spark, small_root).where("incident_category = 'Cyber'").write.parquet(f"{root}/incident_reports.parquet")
     tables.risk_scenarios(spark, small_root).write.parquet(f"{root}/risk_scenarios.parquet")
     assert jobs.explain_scenarios(spark, root).count() == 0
+
+
+def test_a_new_model_scores_rows_without_shuffling_them(spark):
+    rows = made_up(spark, 400, 4)
+    plan = clf.fit_classifier(rows).transform(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
