@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from breachlens.functions import fold_label, null_if_token, utc_wall_clock
 from breachlens.schema import BANDS, CATEGORICAL_FEATURES, CONTENT_COLUMNS, LABELS, QUARTER_MONTHS, RAW_COLUMNS
+from breachlens.session import new_run_dir
+
+# Repeated hashes up to which they are sent to every task (8 bytes each).
+MOST_HASHES_SENT = 4_000_000
 
 VARIANT_COLUMNS = (
     "sector", "incident_category", "incident_type", "quarter", "subjects_band", "time_to_report",
@@ -93,8 +97,16 @@ FROM incident_reports GROUP BY ALL HAVING count(*) >= 2
 
 
 def duplicate_rows(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """Distinct row contents occurring at least twice (nulls equal to nulls), with their copies."""
-    return (raw.groupBy(*columns).agg(F.count("*").alias("copies"))
+    """Distinct row contents occurring at least twice (nulls equal to nulls), with their copies.
+
+    Equal rows have equal hashes, so only rows whose hash repeats are compared in full. These hashes are stored first.
+    """
+    spark, path = raw.sparkSession, new_run_dir(raw.sparkSession, "repeated_hashes")
+    hashed = raw.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select("_hash").write.parquet(path)
+    again = spark.read.schema("_hash long").parquet(path)
+    small = F.broadcast(again) if again.count() <= MOST_HASHES_SENT else again
+    return (hashed.join(small, "_hash", "left_semi").groupBy(*columns).agg(F.count("*").alias("copies"))
             .where(F.col("copies") >= 2))
 
 

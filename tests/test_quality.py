@@ -85,3 +85,8 @@ def test_sample_is_reproducible_and_sized(spark, mid_root):
     rows_a = sorted(map(str, a.collect()))
     assert rows_a == sorted(map(str, b.collect()))
     assert abs(len(rows_a) - n * 0.01) <= 5 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_rows_without_copies_are_not_shuffled(spark, small_root):
+    plan = jobs.duplicate_rows(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [_hash" in plan
