@@ -3,6 +3,7 @@
 from breachlens.functions.cleaning import (
     band_rank,
     clean_band,
+    content_digest,
     fold_label,
     is_high_impact,
     null_if_token,
@@ -15,6 +16,7 @@ from breachlens.functions.predicates import in_default_view, in_selection, selec
 __all__ = [
     "band_rank",
     "clean_band",
+    "content_digest",
     "fold_label",
     "in_default_view",
     "in_selection",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from breachlens.functions import fold_label, null_if_token, utc_wall_clock
+from breachlens.functions import content_digest, fold_label, null_if_token, utc_wall_clock
 from breachlens.schema import BANDS, CATEGORICAL_FEATURES, CONTENT_COLUMNS, LABELS, QUARTER_MONTHS, RAW_COLUMNS
 from breachlens.session import new_run_dir
 
@@ -124,11 +124,12 @@ def repeated_references(raw: DataFrame) -> DataFrame:
 
     One pass serves both distinct counts: Spark deduplicates contents and files per
     reference before it counts them, so a bulk reference holding a large share of
-    the table is spread over many tasks by its contents.
+    the table is spread over many tasks by its contents. Contents are told apart by a
+    digest, which is much shorter than they are.
     """
     return (raw.where(F.col("bi_reference").isNotNull()).groupBy("bi_reference")
             .agg(F.count("*").alias("row_count"),
-                 F.count_distinct(F.struct(*CONTENT_COLUMNS[1:])).alias("distinct_rows"),
+                 F.count_distinct(content_digest(*CONTENT_COLUMNS[1:])).alias("distinct_rows"),
                  F.count_distinct("source_file").alias("files"),
                  F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
             .where(F.col("row_count") > 1))

@@ -90,3 +90,8 @@ def test_sample_is_reproducible_and_sized(spark, mid_root):
 def test_rows_without_copies_are_not_shuffled(spark, small_root):
     plan = jobs.duplicate_rows(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [_hash" in plan
+
+
+def test_references_are_profiled_without_moving_whole_contents(spark, small_root):
+    plan = jobs.repeated_references(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "sha2(" in plan and "named_struct(" not in plan and "struct(year" not in plan
