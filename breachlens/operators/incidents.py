@@ -80,10 +80,11 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
     """Write the clean table with one folder per incident year.
 
     Year is the dashboard's main filter, so reads of a year selection prune to
-    its folders. Rows are not shuffled for the write; each task writes the
-    years it holds. Release-level replacement is the merge plan's table.
+    its folders. Rows are gathered by year before the write and a large year is
+    spread over several tasks, so that no task has to sort many rows into folders.
+    Release-level replacement is the merge plan's table.
     """
-    clean.write.mode("errorifexists").partitionBy("year").parquet(path)
+    clean.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_clean_table(spark, path: str) -> DataFrame:

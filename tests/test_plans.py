@@ -89,3 +89,10 @@ def test_reloaded_file_leaves_no_old_rows(spark):
     load(1, {"202001": ["Year,Sector"], "b.csv": ["Year,Sector", "2021,z"]})
     assert {(r.file_name, r.year, r.sector) for r in ex.loaded_rows(spark, path).collect()} == {("b.csv", 2021, "z"), ("c.csv", 2022, None)}
     assert ex.loaded_rejects(spark, path).count() == 0
+
+
+def test_clean_table_gathers_each_year(spark):
+    path = new_run_dir(spark, "gathered_years")
+    inc.write_clean_table(spark.range(0, 80, 1, 8).selectExpr("id", "CAST(2020 + id % 2 AS INT) AS year"), path)
+    written = spark.read.parquet(path)
+    assert written.count() == 80 and written.select("_metadata.file_path").distinct().count() == 2
