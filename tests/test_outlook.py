@@ -84,3 +84,4 @@ def test_replaced_files_leave_no_trace(spark, small_root):
     assert totals() == expected
     panels = current_dashboards.deliver(spark, early, views, state, new_run_dir(spark, "panels"))
     assert_same(panels, saved_dashboards.SAVED_DASHBOARDS_SQL, small_root)
+    clean.unpersist()  # later plans over the same table would read the stored rows
