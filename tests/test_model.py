@@ -56,6 +56,13 @@ def test_split_with_large_group_of_copies(spark):
     assert out.count() == 9011
 
 
+def test_split_orders_only_contents_at_the_cut(spark, small_root):
+    counted = sp.count_copies(jobs.label_features(spark, small_root), COLS).localCheckpoint()
+    plan = sp.assign_test_copies(counted, COLS)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    ordered = [i for i, line in enumerate(plan) if "Window" in line and "_h#" in line]
+    assert ordered and all("_bucket" in plan[i + 2] and "_last" in plan[i + 2] for i in ordered)
+
+
 def _newton(x, y, c, penal):
     """Minimise 0.5 |w|^2 (penalised coordinates) + sum c * logloss by Newton's method."""
     w = np.zeros(x.shape[1])
