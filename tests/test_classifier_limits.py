@@ -82,3 +82,9 @@ def test_a_new_model_scores_rows_without_shuffling_them(spark):
     rows = made_up(spark, 400, 4)
     plan = clf.fit_classifier(rows).transform(rows)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_training_rows_are_taken_without_shuffling_them(spark, small_root):
+    rows, _ = jobs._fit_all_rows(spark, small_root)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.agg(F.sum("weight")).first()[0] == rows.count() == jobs.label_features(spark, small_root).count()
