@@ -165,3 +165,11 @@ def test_train_report_and_sweep_laws(spark, small_root):
     assert scored.count() == jobs.tables.risk_scenarios(spark, small_root).count()
     assert scored.where(F.col("p_cyber").isNotNull() & ((F.col("p_cyber") >= 0.5)
                         != (F.col("predicted_category") == "Cyber"))).count() == 0
+
+
+def test_split_of_single_rows_equals_that_of_counted_ones(spark, small_root):
+    # Every row twice, and one content 500 times, so that contents have copies on both sides of the cut.
+    rows = jobs.label_features(spark, small_root)
+    rows = rows.unionByName(rows).unionByName(rows.limit(1).withColumn("year", F.explode(F.array_repeat("year", 500))))
+    rows = rows.localCheckpoint()
+    assert _multiset(sp.stratified_split(sp.single_rows(rows), COLS)) == _multiset(sp.stratified_split(sp.count_copies(rows, COLS), COLS))
