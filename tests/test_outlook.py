@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from breachlens import jobs
 from breachlens.operators import changes, outlook
@@ -58,6 +59,19 @@ def test_changes_lead_from_one_version_to_the_other(spark):
     assert changes.row_changes(new, new, columns).count() == 0
 
 
+@pytest.mark.parametrize("bits", [64, changes.BITS])
+def test_unchanged_rows_are_not_compared_in_full(spark, monkeypatch, bits):
+    # Made-up versions: one content in 100 is corrected. With few bits, unchanged contents are sought too.
+    monkeypatch.setattr(changes, "BITS", bits)
+    old = spark.range(5000).selectExpr("cast(id AS string) AS a", "cast(id % 7 AS int) AS b")
+    new = old.withColumn("b", F.when(F.col("a") % 100 == 0, -1).otherwise(F.col("b")))
+    found = changes.row_changes(old, new, ["a", "b"])
+    assert found.count() == 100 and found.where("b = -1 AND copies_before = 0 AND copies_after = 1").count() == 50
+    assert changes.apply_changes(old, found, ["a", "b"]).exceptAll(new).count() == 0
+    sought = changes._sought(old, found.select(changes._hash(["a", "b"]).alias("_hash")), ["a", "b"]).where("_sought").count()
+    assert sought >= 50 and (bits == 64 or sought < 60)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_estimated_references_are_near(spark, scale):
     found = dict(jobs.saved_view_distinct_references(spark, data_root(scale)).collect())
