@@ -57,16 +57,16 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     store = new_run_dir(spark, "csv_lines")
     (spark.read.option("lineSep", "\n").text(path)
-     .select(_plain(F.col("_metadata.file_path")).alias("file_name"), F.col("_metadata.file_block_start").alias("_part"),
+     .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_part"),
              F.monotonically_increasing_id().alias("_place"), F.col("value").alias("line")).write.parquet(f"{store}/lines"))
     lines = spark.read.parquet(f"{store}/lines")
-    before = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    (lines.groupBy("file_name", "_part").agg(F.count("*").alias("_lines"), F.min("_place").alias("_first"))
-     .select("file_name", "_part", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    before = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    (lines.groupBy("_file", "_part").agg(F.count("*").alias("_lines"), F.min("_place").alias("_first"))
+     .select("_file", _plain(F.col("_file")).alias("file_name"), "_part", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
      .write.parquet(f"{store}/parts"))
     parts = spark.read.parquet(f"{store}/parts")
     small = F.broadcast(parts) if parts.count() <= SMALL_TABLE_ROWS else parts
-    return lines.join(small, ["file_name", "_part"]).select("file_name", (F.col("_place") + F.col("_shift")).cast("int").alias("line_no"), "line")
+    return lines.join(small, ["_file", "_part"]).select("file_name", (F.col("_place") + F.col("_shift")).cast("int").alias("line_no"), "line")
 
 
 def read_incidents_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = ("",)) -> DataFrame:
